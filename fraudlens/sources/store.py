@@ -1,0 +1,131 @@
+"""Persisted tables on plain Parquet, safe to rewrite and to retry.
+
+Parquet files cannot be updated in place, and Spark refuses to overwrite a
+path it is reading. Each table is therefore a folder of *commits*::
+
+    <root>/<table>/<seq>-snapshot/   a full new version of the table
+    <root>/<table>/<seq>-append/     rows added after the previous commits
+
+A commit counts once Spark's job commit has written its ``_SUCCESS`` marker.
+The current table is the last committed snapshot plus every committed append
+after it. A job that dies mid-write leaves a folder without a marker, which
+readers ignore and a rerun supersedes; nothing is ever deleted, so earlier
+versions stay readable. One writer per table is assumed.
+
+The root should be a shared folder (the cluster's ``spark.checkpoint.dir`` or
+a warehouse path), never a machine-local one.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudlens.schema import SPECS
+
+_SNAPSHOT = "snapshot"
+_APPEND = "append"
+
+
+def shared_root(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the session's ``spark.checkpoint.dir``.
+
+    The setting names the cluster's shared folder; it must be set.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+    return "/".join([base.rstrip("/"), "fraudlens", *parts, uuid.uuid4().hex])
+
+
+class TableStore:
+    """Commit-folder tables under one root path."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        hconf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(hconf)
+
+    # -- listing -----------------------------------------------------------
+    def _folders(self, table: str) -> list[tuple[int, str, str, str]]:
+        """Every (seq, kind, label, path) folder of a table, committed or not."""
+        folder = self._Path(f"{self.root}/{table}")
+        if not self._fs.exists(folder):
+            return []
+        out = []
+        for status in self._fs.listStatus(folder):
+            parts = status.getPath().getName().split("-", 2)
+            if len(parts) < 2 or not parts[0].isdigit() or parts[1] not in (_SNAPSHOT, _APPEND):
+                continue
+            label = parts[2] if len(parts) == 3 else ""
+            out.append((int(parts[0]), parts[1], label, status.getPath().toString()))
+        return sorted(out)
+
+    def _commits(self, table: str) -> list[tuple[int, str, str, str]]:
+        """Committed (seq, kind, label, path) of a table, in commit order."""
+        return [
+            c for c in self._folders(table) if self._fs.exists(self._Path(c[3] + "/_SUCCESS"))
+        ]
+
+    def _next_seq(self, table: str) -> int:
+        return max((c[0] for c in self._folders(table)), default=0) + 1
+
+    def has_commit(self, table: str, label: str) -> bool:
+        """Whether a commit with this label is already in the table."""
+        return any(c[2] == label for c in self._commits(table))
+
+    def exists(self, table: str) -> bool:
+        return any(c[1] == _SNAPSHOT for c in self._commits(table))
+
+    def paths(self, table: str) -> list[str]:
+        """Folders that make up the current version of a table."""
+        commits = self._commits(table)
+        start = max((i for i, c in enumerate(commits) if c[1] == _SNAPSHOT), default=0)
+        return [c[3] for c in commits[start:]]
+
+    def commit_names(self, table: str) -> list[str]:
+        return [c[3].rsplit("/", 1)[-1] for c in self._commits(table)]
+
+    # -- reading and writing ----------------------------------------------
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The current rows of a table (empty with ``schema`` if none)."""
+        schema = schema or SPECS[table].schema
+        paths = self.paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, table: str, df: DataFrame, kind: str, label: str) -> str:
+        name = f"{self._next_seq(table):08d}-{kind}" + (f"-{label}" if label else "")
+        path = f"{self.root}/{table}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def replace(self, table: str, df: DataFrame, label: str = "") -> str:
+        """Commit ``df`` as the new full version of ``table``."""
+        return self._write(table, df, _SNAPSHOT, label)
+
+    def append(self, table: str, df: DataFrame, label: str = "") -> str:
+        """Commit ``df`` as rows added to ``table``.
+
+        A ``label`` (such as a stream's batch id) lets a retried writer see
+        that its commit already landed; see :meth:`has_commit`.
+        """
+        return self._write(table, df, _APPEND, label)
+
+    def read_labelled(self, table: str, prefix: str, schema) -> DataFrame:
+        """Rows of the committed folders whose label starts with ``prefix``."""
+        paths = [c[3] for c in self._commits(table) if c[2].startswith(prefix)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_commit(self, path: str, table: str) -> DataFrame:
+        """The rows of a single commit folder."""
+        return self.spark.read.schema(SPECS[table].schema).parquet(path)
