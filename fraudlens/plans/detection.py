@@ -21,6 +21,7 @@ from fraudlens.operators.reports import alert_details
 from fraudlens.operators.synthetic import assign_identities, inject_probe_transactions
 from fraudlens.plans.defaults import RUN_TS, SEED
 from fraudlens.plans.loading import loaded_store, merge_transactions, store_tables
+from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, uniform, uuid_of
 from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP
 from fraudlens.sources.raw import open_tables, read_raw, read_table, table_path
 from fraudlens.sources.store import TableStore
@@ -109,3 +110,88 @@ def severity_smoke_test(spark: SparkSession, folder: str) -> DataFrame:
     run_detection_job(store, RUN_TS, "intended")
     db = store_tables(store)
     return alert_details(db.fraud_alerts, db.transactions, db.customers)
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+_TX_COLS = 'transaction_id, account_id, customer_id, device_id, amount, merchant, location, "timestamp"'
+
+FLAG_ON_INGEST_SQL = f"""
+SELECT {_TX_COLS}, amount > 4000 AS is_flagged,
+       CASE WHEN amount > 4000 THEN 'High amount' END AS reason
+FROM (SELECT DISTINCT * FROM account_transactions)"""
+
+PENDING_TRANSACTIONS_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}
+SELECT * FROM pending"""
+
+MARK_FLAGGED_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}, {MARKED}
+SELECT * FROM marked"""
+
+NEW_ALERTS_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}
+SELECT * FROM new_alerts"""
+
+_LISTING = """
+SELECT a.alert_id, a.transaction_id, a.severity, a.description, a.created_at,
+       c.customer_id, c.name AS customer_name, c.email AS customer_email, t.amount, t."timestamp"
+FROM all_alerts a
+JOIN {tx} t ON a.transaction_id = t.transaction_id
+JOIN {cust} c ON t.customer_id = c.customer_id
+ORDER BY a.created_at DESC NULLS LAST, a.alert_id"""
+
+DETECT_AND_LIST_ALERTS_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS},
+all_alerts AS (SELECT * FROM alerts UNION ALL SELECT * FROM new_alerts)
+{_LISTING.format(tx="tx", cust="cust")}"""
+
+# The smoke test: customers renamed from the lookup in seeded order, three
+# probes on drawn accounts and devices, then detection over the result.
+SMOKE_INPUTS = f"""
+tx0 AS (SELECT DISTINCT * FROM account_transactions),
+cust0 AS (SELECT DISTINCT * FROM customers),
+acct AS (SELECT * FROM accounts),
+links AS (SELECT DISTINCT * FROM customer_devices),
+alerts AS (SELECT DISTINCT * FROM fraud_alerts),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY {uniform("'42:identity:' || customer_id")}, customer_id) AS pos
+  FROM cust0),
+cust AS (
+  SELECT r.customer_id, coalesce(l.name, r.name) AS name,
+         CASE WHEN l.row_num IS NULL THEN r.email ELSE l.email END AS email, r.join_date, r.risk_score
+  FROM ranked r LEFT JOIN identity_lookup l ON l.row_num = r.pos),
+pool AS (
+  SELECT account_id, customer_id,
+         row_number() OVER (ORDER BY {uniform("'42:account:pool:' || account_id")}, account_id) - 1 AS idx
+  FROM acct),
+req AS (
+  SELECT * FROM (VALUES (1, 5000.00::DECIMAL(12,2)), (2, 7000.00::DECIMAL(12,2)), (3, 9000.00::DECIMAL(12,2)))
+    v(request_id, amount)),
+req_acct AS (
+  SELECT r.request_id, r.amount, p.account_id, p.customer_id
+  FROM req r LEFT JOIN pool p
+    ON p.idx = CAST(floor({uniform("'42:account:' || CAST(r.request_id AS VARCHAR)")}
+                      * (SELECT count(*) FROM pool)) AS BIGINT)),
+gpool AS (
+  SELECT customer_id, device_id,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY {uniform("'42:device:pool:' || customer_id || ':' || device_id")}, device_id) - 1 AS idx,
+         count(*) OVER (PARTITION BY customer_id) AS size
+  FROM links),
+probes AS (
+  SELECT {uuid_of("'42:probe:' || CAST(r.request_id AS VARCHAR) || ':2026-01-05T02:00:00'")} AS transaction_id,
+         r.account_id, r.customer_id, g.device_id, r.amount,
+         'SeverityTestMerchant' AS merchant, 'SeverityCity' AS location,
+         TIMESTAMP '2026-01-05 02:00:00' AS "timestamp", TRUE AS is_flagged,
+         'Inserted for severity test' AS reason
+  FROM req_acct r
+  LEFT JOIN gpool g
+    ON g.customer_id = r.customer_id
+   AND g.idx = CAST(floor({uniform("'42:device:' || CAST(r.request_id AS VARCHAR)")} * g.size) AS BIGINT)),
+tx AS (SELECT * FROM tx0 UNION ALL SELECT * FROM probes)"""
+
+SEVERITY_SMOKE_TEST_SQL = f"""
+WITH {SMOKE_INPUTS}, {PENDING_AND_NEW_ALERTS},
+all_alerts AS (SELECT * FROM alerts UNION ALL SELECT * FROM new_alerts)
+{_LISTING.format(tx="tx", cust="cust")}"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import detection as det
 from fraudlens.operators import graph as gr
 from fraudlens.plans.defaults import RUN_TS, TOP_K
+from fraudlens.plans.sql_parts import DISTINCT_TABLES, GRAPH, PENDING_AND_NEW_ALERTS
 from fraudlens.sources.raw import FraudTables, open_tables
 from fraudlens.sources.store import TableStore, shared_root
 
@@ -129,3 +130,62 @@ def rebuild_fraud_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven graph tables to a fresh store; count what was written."""
     store = TableStore(spark, shared_root(spark, "rebuild_fraud_graph"))
     return rebuild_graph(store, _graph(spark, folder))
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+_G = f"WITH {DISTINCT_TABLES}, {GRAPH.format(tx='tx', alerts='alerts')}"
+
+CUSTOMER_NODES_SQL = "SELECT customer_id, name, email FROM (SELECT DISTINCT * FROM customers)"
+
+DEVICE_NODES_SQL = "SELECT device_id, device_type, ip_address FROM (SELECT DISTINCT * FROM devices)"
+
+USES_EDGES_SQL = f"{_G} SELECT customer_id AS src, device_id AS dst FROM uses"
+
+TRANSACTION_NODES_SQL = f'{_G} SELECT transaction_id, amount, merchant, location, "timestamp" FROM tnodes'
+
+USED_IN_EDGES_SQL = f"{_G} SELECT device_id AS src, transaction_id AS dst FROM tnodes"
+
+ALERT_NODES_SQL = f"{_G} SELECT alert_id, severity, description, created_at FROM anodes"
+
+TRIGGERED_EDGES_SQL = f"{_G} SELECT transaction_id AS src, alert_id AS dst FROM anodes"
+
+ALERT_PATHS_SQL = f"{_G} SELECT * FROM paths"
+
+ALERT_FACTS_SQL = f"{_G} SELECT severity, created_at, amount, merchant, location FROM paths"
+
+_TOP_NAMES = """
+SELECT customer_name AS name, count(*) AS alerts FROM paths
+GROUP BY customer_name
+ORDER BY alerts DESC, name ASC NULLS LAST
+LIMIT 5"""
+
+MOST_FLAGGED_CUSTOMERS_SQL = f"{_G} {_TOP_NAMES}"
+
+MOST_FLAGGED_AFTER_DETECTION_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS},
+all_alerts AS (SELECT * FROM alerts UNION ALL SELECT * FROM new_alerts),
+{GRAPH.format(tx='tx', alerts='all_alerts')}
+{_TOP_NAMES}"""
+
+ALERT_DISTRIBUTION_SQL = f"{_G} SELECT severity, count(*) AS count FROM anodes GROUP BY severity"
+
+SEVERITY_COUNTS_SQL = f"""{_G}
+SELECT s.severity, coalesce(p.n, 0) AS count
+FROM (VALUES ('Moderate', 0), ('High', 1), ('Critical', 2)) s(severity, rk)
+LEFT JOIN (SELECT severity, count(*) AS n FROM paths GROUP BY severity) p ON p.severity = s.severity
+ORDER BY s.rk"""
+
+DAILY_ALERT_TREND_SQL = f"""{_G}
+SELECT CAST(created_at AS DATE) AS date, count(*) AS count
+FROM paths WHERE created_at IS NOT NULL
+GROUP BY 1 ORDER BY 1"""
+
+REBUILD_FRAUD_GRAPH_SQL = f"""{_G}
+SELECT 'Customer' AS element, (SELECT count(*) FROM cust) AS row_count
+UNION ALL SELECT 'Device', (SELECT count(*) FROM dev)
+UNION ALL SELECT 'Transaction', (SELECT count(*) FROM tnodes)
+UNION ALL SELECT 'Alert', (SELECT count(*) FROM anodes)
+UNION ALL SELECT 'USES', (SELECT count(*) FROM uses)
+UNION ALL SELECT 'USED_IN', (SELECT count(*) FROM tnodes)
+UNION ALL SELECT 'TRIGGERED', (SELECT count(*) FROM anodes)"""

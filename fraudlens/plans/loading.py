@@ -207,3 +207,36 @@ __all__ = [
     "upsert_customer_signups",
     "upsert_signups",
 ]
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+LOAD_FRAUD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {raw}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {raw})) AS rows_loaded"
+    for name, raw in [
+        ("customers", "customers"),
+        ("accounts", "accounts"),
+        ("devices", "devices"),
+        ("customer_devices", "customer_devices"),
+        ("transactions", "account_transactions"),
+        ("fraud_alerts", "fraud_alerts"),
+    ]
+)
+
+# Repeated deliveries are identical rows, so the first arrival of each id is
+# its distinct row.
+INGEST_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM account_transactions"
+
+UPSERT_CUSTOMER_SIGNUPS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customers),
+s AS (
+  SELECT *, lower(rtrim(email)) AS k,
+         row_number() OVER (PARTITION BY lower(rtrim(email)) ORDER BY signed_up_at, signup_id) AS rn
+  FROM customer_signups WHERE email IS NOT NULL)
+SELECT customer_id, name, email, join_date, risk_score FROM c
+UNION ALL
+SELECT customer_id, name, email, join_date, 50 AS risk_score FROM s
+WHERE rn = 1 AND k NOT IN (SELECT lower(rtrim(email)) FROM c WHERE email IS NOT NULL)"""
+
+APPLY_DEFAULTS_SQL = "SELECT customer_id, name, email, join_date, 50 AS risk_score FROM customer_signups"

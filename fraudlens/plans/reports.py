@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
 from fraudlens.plans.defaults import RUN_TS
+from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, week_sql
 from fraudlens.sources.raw import FraudTables, open_tables, read_raw
 
 # The four report views, in Spark SQL over the base table views. A view
@@ -129,3 +130,85 @@ def weekly_alerts_after_detection(spark: SparkSession, folder: str) -> DataFrame
 
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     return register_views(_db(spark, folder))
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+_SUMMARY = """
+SELECT t.transaction_id, c.customer_id, c.name AS customer_name, c.email, c.risk_score,
+       a.account_id, a.account_type, t.device_id, t.amount, t.merchant, t.location, t."timestamp",
+       t.reason, fa.severity, fa.created_at AS alert_created_at
+FROM {tx} t
+JOIN acct a ON t.account_id = a.account_id
+JOIN cust c ON t.customer_id = c.customer_id
+LEFT JOIN {alerts} fa ON t.transaction_id = fa.transaction_id
+WHERE t.is_flagged"""
+
+FLAGGED_TRANSACTIONS_SUMMARY_SQL = f"""
+WITH {DISTINCT_TABLES}
+{_SUMMARY.format(tx="tx", alerts="alerts")}"""
+
+FLAGGED_SUMMARY_AFTER_DETECTION_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}, {MARKED},
+all_alerts AS (SELECT * FROM alerts UNION ALL SELECT * FROM new_alerts)
+{_SUMMARY.format(tx="marked", alerts="all_alerts")}"""
+
+
+def _weekly(source: str, first_day: str) -> str:
+    return f"""
+SELECT CAST(year(created_at) AS INTEGER) AS year, {week_sql("created_at", first_day)} AS week,
+       count(*) AS total_alerts
+FROM {source}
+GROUP BY 1, 2"""
+
+
+ALERTS_PER_WEEK_SQL = _weekly("fraud_alerts", "sunday")
+
+ALERTS_PER_WEEK_MONDAY_SQL = _weekly("fraud_alerts", "monday")
+
+WEEKLY_ALERTS_AFTER_DETECTION_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS},
+all_alerts AS (SELECT * FROM fraud_alerts UNION ALL SELECT * FROM new_alerts)
+{_weekly("all_alerts", "sunday")}"""
+
+_RISK = """
+SELECT CASE WHEN risk_score < 50 THEN 'Low Risk'
+            WHEN risk_score BETWEEN 50 AND 75 THEN 'Medium Risk'
+            ELSE 'High Risk' END AS risk_level,
+       count(*) AS customer_count
+FROM (SELECT DISTINCT * FROM customers)
+GROUP BY 1"""
+
+RISK_SCORE_BUCKETS_SQL = _RISK
+
+_HEATMAP = """
+SELECT merchant, location, count(*) AS flagged_count
+FROM (SELECT DISTINCT * FROM account_transactions)
+WHERE is_flagged
+GROUP BY merchant, location"""
+
+SUSPICIOUS_ACTIVITY_HEATMAP_SQL = _HEATMAP
+
+HEATMAP_AFTER_DETECTION_SQL = f"""
+WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}
+SELECT merchant, location, count(*) AS flagged_count
+FROM tx
+WHERE is_flagged OR transaction_id IN (SELECT transaction_id FROM pending)
+GROUP BY merchant, location"""
+
+ALERT_DETAILS_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT a.alert_id, a.transaction_id, a.severity, a.description, a.created_at,
+       c.customer_id, c.name AS customer_name, c.email AS customer_email, t.amount, t."timestamp"
+FROM alerts a
+JOIN tx t ON a.transaction_id = t.transaction_id
+JOIN cust c ON t.customer_id = c.customer_id
+ORDER BY a.created_at DESC NULLS LAST, a.alert_id"""
+
+REGISTER_REPORT_VIEWS_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT 'vi_flagged_transactions_summary' AS view_name,
+       (SELECT count(*) FROM ({_SUMMARY.format(tx="tx", alerts="alerts")})) AS row_count
+UNION ALL SELECT 'vi_alerts_per_week', (SELECT count(*) FROM ({_weekly("alerts", "sunday")}))
+UNION ALL SELECT 'vi_risk_score_buckets', (SELECT count(*) FROM ({_RISK}))
+UNION ALL SELECT 'vi_suspicious_activity_heatmap', (SELECT count(*) FROM ({_HEATMAP}))"""

@@ -214,3 +214,21 @@ def _heatmap_schema(spark: SparkSession):
 
 def _weekly_schema(spark: SparkSession):
     return rep.alerts_per_week(spark.createDataFrame([], FRAUD_ALERTS.schema)).schema
+
+
+# -- reference SQL (DuckDB over the raw tables) -------------------------------
+
+# The final state of the two streamed reports equals their batch versions.
+SUSPICIOUS_HEATMAP_STREAM_SQL = """
+SELECT merchant, location, count(*) AS flagged_count
+FROM (SELECT DISTINCT * FROM account_transactions)
+WHERE is_flagged
+GROUP BY merchant, location"""
+
+ALERTS_PER_WEEK_STREAM_SQL = """
+SELECT CAST(year(created_at) AS INTEGER) AS year,
+       CAST(floor((dayofyear(created_at) + dayofweek(date_trunc('year', created_at)) - 1) / 7) + 1 AS INTEGER)
+         AS week,
+       count(*) AS total_alerts
+FROM fraud_alerts
+GROUP BY 1, 2"""
