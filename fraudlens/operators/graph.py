@@ -133,17 +133,24 @@ def build_graph(
     )
 
 
-def _alerts_by_device(g: FraudGraph) -> DataFrame:
-    """Each TRIGGERED alert with its transaction's properties and device."""
-    t = g.transaction.join(
+def _alerts_by_device(
+    g: FraudGraph, alert_cols: tuple[str, ...] = (), tx_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each TRIGGERED alert with the device its transaction was made on.
+
+    The edges alone give ``(alert_id, transaction_id, device_id)``: an edge
+    exists only between existing nodes. Node properties are joined only when
+    asked for, so an aggregate carries no column it does not need.
+    """
+    base = g.triggered.select(F.col("dst").alias("alert_id"), F.col("src").alias("transaction_id")).join(
         g.used_in.select(F.col("dst").alias("transaction_id"), F.col("src").alias("device_id")),
         "transaction_id",
     )
-    a = g.alert.join(
-        g.triggered.select(F.col("dst").alias("alert_id"), F.col("src").alias("transaction_id")),
-        "alert_id",
-    )
-    return a.join(t, "transaction_id")
+    if alert_cols:
+        base = base.join(g.alert.select("alert_id", *alert_cols), "alert_id")
+    if tx_cols:
+        base = base.join(g.transaction.select("transaction_id", *tx_cols), "transaction_id")
+    return base
 
 
 def alert_paths(g: FraudGraph) -> DataFrame:
@@ -158,8 +165,10 @@ def alert_paths(g: FraudGraph) -> DataFrame:
         F.col("name").alias("customer_name"),
         F.col("email").alias("customer_email"),
     )
+    alert_props = ("severity", "description", "created_at")
+    tx_props = ("amount", "merchant", "location", "timestamp")
     return (
-        _alerts_by_device(g)
+        _alerts_by_device(g, alert_props, tx_props)
         .join(g.device, "device_id")
         .join(users, "device_id")
         .join(cust, "customer_id")
@@ -170,22 +179,26 @@ def alert_paths(g: FraudGraph) -> DataFrame:
 def alert_facts(g: FraudGraph) -> DataFrame:
     """One fact row per path: alert severity and time, transaction amount and place."""
     users = g.uses.select(F.col("dst").alias("device_id"))
-    return _alerts_by_device(g).join(users, "device_id").select(*FACT_COLUMNS)
+    facts = _alerts_by_device(g, ("severity", "created_at"), ("amount", "merchant", "location"))
+    return facts.join(users, "device_id").select(*FACT_COLUMNS)
 
 
 def _users_per_device(g: FraudGraph) -> DataFrame:
     return g.uses.groupBy(F.col("dst").alias("device_id")).agg(F.count(F.lit(1)).alias("users"))
 
 
-def _path_counts(g: FraudGraph, *by) -> DataFrame:
-    """Path count grouped by alert/transaction columns ``by``.
+def _path_counts(
+    g: FraudGraph, alert_cols: tuple[str, ...] = (), tx_cols: tuple[str, ...] = (), by=None
+) -> DataFrame:
+    """Path count grouped by alert and transaction properties.
 
-    Alerts are counted per (device, by) with map-side partial aggregation,
-    then multiplied by the device's number of users, so the path fan-out is
-    never materialised.
+    Alerts are counted per (device, properties) with map-side partial
+    aggregation, then multiplied by the device's number of users, so the
+    path fan-out is never materialised, however many users share a device.
     """
+    by = list(by) if by is not None else [*alert_cols, *tx_cols]
     per_device = (
-        _alerts_by_device(g)
+        _alerts_by_device(g, alert_cols, tx_cols)
         .groupBy("device_id", *by)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -233,7 +246,8 @@ def severity_counts(g: FraudGraph) -> DataFrame:
     order = spark.createDataFrame(
         [(i, s) for i, s in enumerate(SEVERITIES)], "rank INT, severity STRING"
     )
-    counts = _path_counts(g, "severity").where(F.col("severity").isin(*SEVERITIES))
+    standard = g.alert.where(F.col("severity").isin(*SEVERITIES))
+    counts = _path_counts(_with_alerts(g, standard), ("severity",))
     return (
         order.join(counts, "severity", "left")
         .select("rank", "severity", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
@@ -244,9 +258,8 @@ def severity_counts(g: FraudGraph) -> DataFrame:
 
 def daily_alert_trend(g: FraudGraph) -> DataFrame:
     """Path count per calendar day of alert creation, ascending; NULL days dropped."""
-    alerts = g.alert.where(F.col("created_at").isNotNull()).withColumn("date", F.to_date("created_at"))
-    gg = FraudGraph(**{**{f.name: getattr(g, f.name) for f in fields(g)}, "alert": alerts})
-    return _path_counts(gg, "date").orderBy("date")
+    dated = g.alert.where(F.col("created_at").isNotNull()).withColumn("date", F.to_date("created_at"))
+    return _path_counts(_with_alerts(g, dated), ("date",)).orderBy("date")
 
 
 def merchant_location_pivot(g: FraudGraph, locations: list[str] | None = None) -> DataFrame:
@@ -267,6 +280,10 @@ def merchant_location_pivot(g: FraudGraph, locations: list[str] | None = None) -
 
 
 def _path_counts_with_severity(g: FraudGraph) -> DataFrame:
-    alerts = g.alert.where(F.col("severity").isNotNull())
-    gg = FraudGraph(**{**{f.name: getattr(g, f.name) for f in fields(g)}, "alert": alerts})
-    return _path_counts(gg, "merchant", "location")
+    rated = g.alert.where(F.col("severity").isNotNull())
+    return _path_counts(_with_alerts(g, rated), ("severity",), ("merchant", "location"), by=("merchant", "location"))
+
+
+def _with_alerts(g: FraudGraph, alerts: DataFrame) -> FraudGraph:
+    """``g`` restricted to the alert nodes in ``alerts`` (and their edges)."""
+    return FraudGraph(**{**{f.name: getattr(g, f.name) for f in fields(g)}, "alert": alerts})

@@ -214,6 +214,11 @@ def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
     report = violations.groupBy("table_name", "row_key").agg(
         F.array_sort(F.collect_set("rule")).alias("rules")
     )
+    return without_quarantined(db, report), report
+
+
+def without_quarantined(db: FraudTables, report: DataFrame) -> FraudTables:
+    """The rows of ``db`` whose own key is not in the quarantine ``report``."""
     clean = {}
     for spec in CORE_TABLES:
         bad = report.where(F.col("table_name") == spec.name).select("row_key")
@@ -223,4 +228,4 @@ def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
             .join(bad, F.col("_key") == F.col("row_key"), "left_anti")
             .drop("_key")
         )
-    return db.with_tables(**clean), report
+    return db.with_tables(**clean)

@@ -23,7 +23,8 @@ from fraudlens.plans.defaults import RUN_TS, SEED
 from fraudlens.plans.loading import loaded_store, merge_transactions, store_tables
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, uniform, uuid_of
 from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP
-from fraudlens.sources.raw import open_tables, read_raw, read_table, table_path
+from fraudlens.functions.columns import above
+from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
 from fraudlens.sources.store import TableStore
 
 
@@ -35,13 +36,13 @@ def run_detection_job(
 ) -> DataFrame:
     """One persisted detection run over a store; returns the alerts it added.
 
-    The pending set is checkpointed to the shared checkpoint folder before
-    any write: later steps read that frozen set instead of re-deriving it
-    from tables that the run itself is changing.
+    ``tx`` and ``alerts`` are read from the commit folders current at the
+    start; the run's own writes go to new folders, so every later step of
+    the run still sees the tables as they were before it.
     """
     tx = store.read("transactions")
     alerts = store.read("fraud_alerts")
-    pending = det.pending_transactions(tx, alerts, rules).checkpoint()
+    pending = det.pending_transactions(tx, alerts, rules)
     if pending.isEmpty():
         return store.spark.createDataFrame([], FRAUD_ALERTS.schema)
     new_alerts = det.generate_alerts(pending, run_ts, rules).select(*FRAUD_ALERTS.columns)
@@ -53,8 +54,16 @@ def run_detection_job(
     return store.read_commit(path, "fraud_alerts")
 
 
-def distinct_tx(spark: SparkSession, folder: str) -> DataFrame:
-    return open_tables(spark, folder).distinct(("transactions",)).transactions
+def distinct_tx(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """Transactions of a landing folder, one row per id.
+
+    A row-local ``where`` is applied before the de-duplication shuffle, which
+    is valid because repeated deliveries are identical rows.
+    """
+    tx = read_raw(spark, folder, "transactions")
+    if where is not None:
+        tx = tx.where(where)
+    return one_per_key(tx, "transactions")
 
 
 # -- folder-level jobs --------------------------------------------------------
@@ -67,7 +76,8 @@ def flag_on_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct transactions above the threshold that have no alert."""
-    return det.pending_transactions(distinct_tx(spark, folder), read_raw(spark, folder, "fraud_alerts"))
+    large = above(F.col("amount"), DEFAULT_RULES.threshold)
+    return det.pending_transactions(distinct_tx(spark, folder, large), read_raw(spark, folder, "fraud_alerts"))
 
 
 def mark_flagged(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlens.functions.columns import email_key
-from fraudlens.operators.quality import apply_defaults, quarantine
+from fraudlens.operators.quality import apply_defaults, quarantine, without_quarantined
 from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, SPECS, TRANSACTIONS
 from fraudlens.sources.raw import FraudTables, distinct_rows, open_tables, read_raw, read_table, table_path
 from fraudlens.sources.store import TableStore, shared_root
@@ -41,9 +41,9 @@ def load_tables(store: TableStore, raw: FraudTables) -> DataFrame:
     doubles, and a load stopped midway leaves the previous version current.
     Returns ``(table_name, rows_read, rows_loaded)``.
     """
+    write_tables(store, raw)
     parts = []
     for name, df in raw.items():
-        store.replace(name, distinct_rows(df, name))
         read = df.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
         loaded = (
             store.read(name)
@@ -59,10 +59,16 @@ def store_tables(store: TableStore) -> FraudTables:
     return FraudTables(**{s.name: store.read(s.name) for s in CORE_TABLES})
 
 
+def write_tables(store: TableStore, raw: FraudTables) -> None:
+    """Write each raw table as a new snapshot, each exact row once."""
+    for name, df in raw.items():
+        store.replace(name, distinct_rows(df, name))
+
+
 def loaded_store(spark: SparkSession, folder: str, job: str) -> TableStore:
     """A fresh store under the shared folder, loaded from a landing folder."""
     store = TableStore(spark, shared_root(spark, job))
-    load_tables(store, open_tables(spark, folder)).collect()
+    write_tables(store, open_tables(spark, folder))
     return store
 
 
@@ -142,13 +148,18 @@ def strict_load(store: TableStore, raw: FraudTables, strict: bool = True) -> Dat
     loaded. Otherwise the clean rows of the six tables are loaded. Returns
     the quarantine ``(table_name, row_key, rules)``.
     """
-    db = raw.distinct(tuple(s.name for s in CORE_TABLES))
-    clean, report = quarantine(db)
+    # Stage each distinct table once; every rule then reads the staged copy.
+    staged = {}
+    for name, df in raw.items():
+        store.replace(f"staged_{name}", distinct_rows(df, name))
+        staged[name] = store.read(f"staged_{name}", SPECS[name].schema)
+    db = FraudTables(**staged)
+    _, report = quarantine(db)
     store.replace("quarantine", report)
     result = store.read("quarantine", QUARANTINE_SCHEMA)
     if strict and not result.isEmpty():
         raise ValueError("strict load: rows broke integrity rules; see the quarantine table")
-    for name, df in clean.items():
+    for name, df in without_quarantined(db, result).items():
         store.replace(name, df)
     return result
 

@@ -16,7 +16,7 @@ def _all(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    db = open_tables(spark, folder).distinct()
+    db = open_tables(spark, folder).exact_distinct()
     return _all([q.check_not_null(getattr(db, s.name), s.name) for s in CORE_TABLES])
 
 
@@ -27,16 +27,16 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_foreign_keys(open_tables(spark, folder).distinct())
+    return q.check_foreign_keys(open_tables(spark, folder).exact_distinct())
 
 
 def check_device_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    db = open_tables(spark, folder).distinct()
+    db = open_tables(spark, folder).exact_distinct()
     return q.check_device_ownership(db.transactions, db.customer_devices)
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
-    db = open_tables(spark, folder).distinct()
+    db = open_tables(spark, folder).exact_distinct()
     return _all([q.check_domains(getattr(db, s.name), s.name) for s in CORE_TABLES])
 
 

@@ -11,7 +11,9 @@ from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
 from fraudlens.plans.defaults import RUN_TS
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, week_sql
-from fraudlens.sources.raw import FraudTables, open_tables, read_raw
+from fraudlens.config import DEFAULT_RULES
+from fraudlens.functions.columns import above
+from fraudlens.sources.raw import FraudTables, one_per_key, open_tables, read_raw
 
 # The four report views, in Spark SQL over the base table views. A view
 # stores its text, so each read resolves the base views as they are then and
@@ -86,8 +88,20 @@ def _after_detection(db: FraudTables) -> FraudTables:
 # -- folder-level jobs --------------------------------------------------------
 
 
+def _flagged_tx(spark: SparkSession, folder: str, also=None) -> DataFrame:
+    """Distinct transactions that are flagged (or match ``also``).
+
+    The filter runs before the de-duplication shuffle, which is valid because
+    repeated deliveries are identical rows.
+    """
+    cond = F.col("is_flagged")
+    if also is not None:
+        cond = F.coalesce(cond, F.lit(False)) | also
+    return one_per_key(read_raw(spark, folder, "transactions").where(cond), "transactions")
+
+
 def flagged_transactions_summary(spark: SparkSession, folder: str) -> DataFrame:
-    db = _db(spark, folder)
+    db = _db(spark, folder).with_tables(transactions=_flagged_tx(spark, folder))
     return rep.flagged_transactions_summary(db.transactions, db.accounts, db.customers, db.fraud_alerts)
 
 
@@ -104,7 +118,7 @@ def risk_score_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suspicious_activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.suspicious_activity_heatmap(_db(spark, folder).transactions)
+    return rep.suspicious_activity_heatmap(_flagged_tx(spark, folder))
 
 
 def alert_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +127,8 @@ def alert_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heatmap_after_detection(spark: SparkSession, folder: str) -> DataFrame:
-    db = _db(spark, folder)
-    return rep.heatmap_after_detection(db.transactions, db.fraud_alerts)
+    tx = _flagged_tx(spark, folder, above(F.col("amount"), DEFAULT_RULES.threshold))
+    return rep.heatmap_after_detection(tx, read_raw(spark, folder, "fraud_alerts"))
 
 
 def flagged_summary_after_detection(spark: SparkSession, folder: str) -> DataFrame:

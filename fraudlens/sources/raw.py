@@ -28,6 +28,14 @@ _DISTINCT_ON = {
 # are keyed exports whose first column never repeats, so they hold no copies.
 REPEATING_TABLES = ("customers", "customer_devices", "transactions")
 
+# The landing feed promises that two rows with the same value here are exact
+# copies of one row, so one row per key is the same as one per distinct row.
+COPY_KEYS = {
+    "customers": ("customer_id",),
+    "customer_devices": ("customer_id", "device_id"),
+    "transactions": ("transaction_id",),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a raw table inside a landing folder (``<folder>/<name>.parquet``)."""
@@ -46,11 +54,12 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Keep each exact row once.
+    """Keep each exact row once, whatever the data promises.
 
     The rows are hash-partitioned on the table's join key first; that
     partitioning satisfies the grouping on all columns, so the distinct costs
     one shuffle and leaves the frame partitioned for the joins that follow.
+    Loads and integrity checks use this form, since they must not trust keys.
     """
     keys = _DISTINCT_ON.get(name)
     if not keys:
@@ -58,6 +67,19 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.repartition(*[F.col(k) for k in keys]).dropDuplicates()
 
 
+def one_per_key(df: DataFrame, name: str) -> DataFrame:
+    """Drop repeated deliveries, relying on the landing promise that rows
+    sharing a key are copies.
+
+    ``dropDuplicates(key)`` becomes an aggregate of ``first()`` per key, so
+    Catalyst prunes the columns the query does not use before the shuffle;
+    a full-row distinct would shuffle every column. Filters and projections
+    applied before this call also run before the shuffle.
+    """
+    keys = COPY_KEYS.get(name)
+    return df.dropDuplicates(list(keys)) if keys else df
+
+
 @dataclass(frozen=True)
 class FraudTables:
     """The six fraud tables as DataFrames (the ``db`` bundle)."""
@@ -76,7 +98,15 @@ class FraudTables:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
     def distinct(self, names: tuple[str, ...] = REPEATING_TABLES) -> "FraudTables":
-        """Drop exact repeated rows from the tables that may repeat them."""
+        """Drop repeated deliveries from the tables that may repeat rows.
+
+        Uses the landing promise (see :func:`one_per_key`); for data that
+        may break it, use :meth:`exact_distinct`.
+        """
+        return replace(self, **{n: one_per_key(getattr(self, n), n) for n in names})
+
+    def exact_distinct(self, names: tuple[str, ...] = REPEATING_TABLES) -> "FraudTables":
+        """Keep each exact row once, without trusting any key."""
         return replace(self, **{n: distinct_rows(getattr(self, n), n) for n in names})
 
 
