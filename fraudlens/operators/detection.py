@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_RULES, DetectionRules
@@ -68,15 +68,19 @@ def generate_alerts(
     )
 
 
-def mark_flagged(
-    tx: DataFrame, alerts_before: DataFrame, rules: DetectionRules = DEFAULT_RULES
+def is_large(rules: DetectionRules = DEFAULT_RULES) -> Column:
+    """Whether a transaction's amount is above the threshold (NULL is not)."""
+    return F.coalesce(above(F.col("amount"), rules.threshold), F.lit(False))
+
+
+def flag_pending(
+    large: DataFrame, alerts_before: DataFrame, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The transactions after a run: pending ones flagged with the detection reason.
+    """Transactions above the threshold after a run: those without an alert flagged.
 
-    ``alerts_before`` is the alert table as it was before the run added its
-    alerts. Pending is a row-local test plus the absence of an alert, so it
-    is evaluated as a left join with a match marker instead of a second
-    scan; every other transaction passes through unchanged, NULL flags too.
+    ``large`` holds only rows that pass :func:`is_large`. The alert ids meet
+    them in one left join with a match marker, so no second scan is needed to
+    tell pending rows from alerted ones.
     """
     alerted = (
         alerts_before.select("transaction_id")
@@ -84,9 +88,9 @@ def mark_flagged(
         .distinct()
         .withColumn("_alerted", F.lit(True))
     )
-    pending = above(F.col("amount"), rules.threshold) & F.col("_alerted").isNull()
+    pending = F.col("_alerted").isNull()
     return (
-        tx.join(alerted, "transaction_id", "left")
+        large.join(alerted, "transaction_id", "left")
         .withColumns(
             {
                 "is_flagged": F.when(pending, F.lit(True)).otherwise(F.col("is_flagged")),
@@ -97,6 +101,21 @@ def mark_flagged(
     )
 
 
+def mark_flagged(
+    tx: DataFrame, alerts_before: DataFrame, rules: DetectionRules = DEFAULT_RULES
+) -> DataFrame:
+    """The transactions after a run: pending ones flagged with the detection reason.
+
+    ``alerts_before`` is the alert table as it was before the run added its
+    alerts. Only a transaction above the threshold can change, so only those
+    rows (a small share of the table) are shuffled to meet the alert ids;
+    every other transaction streams straight through, NULL flags too.
+    """
+    hit = is_large(rules)
+    rest = tx.where(~hit).select(*TRANSACTIONS.columns)
+    return rest.unionByName(flag_pending(tx.where(hit), alerts_before, rules))
+
+
 def detect(
     tx: DataFrame,
     alerts: DataFrame,

@@ -22,7 +22,7 @@ from fraudlens.operators.synthetic import assign_identities, inject_probe_transa
 from fraudlens.plans.defaults import RUN_TS, SEED
 from fraudlens.plans.loading import loaded_store, merge_transactions, store_tables
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, uniform, uuid_of
-from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP
+from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP, TRANSACTIONS
 from fraudlens.functions.columns import above
 from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
 from fraudlens.sources.store import TableStore
@@ -81,8 +81,16 @@ def pending_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions table after a detection run (in memory)."""
-    return det.mark_flagged(distinct_tx(spark, folder), read_raw(spark, folder, "fraud_alerts"))
+    """The transactions table after a detection run (in memory).
+
+    The amount test is row-local, so each side of the split is filtered
+    before its de-duplication: small transactions are de-duplicated without
+    meeting the alerts, and only large ones go on to the alert join.
+    """
+    hit = det.is_large()
+    alerts = read_raw(spark, folder, "fraud_alerts")
+    rest = distinct_tx(spark, folder, ~hit).select(*TRANSACTIONS.columns)
+    return rest.unionByName(det.flag_pending(distinct_tx(spark, folder, hit), alerts))
 
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +130,7 @@ def severity_smoke_test(spark: SparkSession, folder: str) -> DataFrame:
     return alert_details(db.fraud_alerts, db.transactions, db.customers)
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 _TX_COLS = 'transaction_id, account_id, customer_id, device_id, amount, merchant, location, "timestamp"'
 

@@ -132,7 +132,7 @@ def rebuild_fraud_graph(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild_graph(store, _graph(spark, folder))
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 _G = f"WITH {DISTINCT_TABLES}, {GRAPH.format(tx='tx', alerts='alerts')}"
 

@@ -220,7 +220,7 @@ __all__ = [
 ]
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 LOAD_FRAUD_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {raw}) AS rows_read, "

@@ -49,7 +49,7 @@ def validate_fraud_tables(spark: SparkSession, folder: str) -> DataFrame:
     return q.violation_report(open_tables(spark, folder))
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 # (table name, raw table, key expression) of the six tables.
 _TABLES = [

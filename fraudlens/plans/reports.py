@@ -146,7 +146,7 @@ def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     return register_views(_db(spark, folder))
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 _SUMMARY = """
 SELECT t.transaction_id, c.customer_id, c.name AS customer_name, c.email, c.risk_score,

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the DuckDB SQL that states what the jobs return.
 
 The SQL is DuckDB over the raw landing tables registered as views under
 their own names (``account_transactions`` for transactions). The tests run

@@ -62,7 +62,7 @@ def inject_probe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return syn.inject_probe_transactions(db.accounts, db.customer_devices, SEED, RUN_TS)
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 
 def _u(key: str) -> str:

@@ -216,7 +216,7 @@ def _weekly_schema(spark: SparkSession):
     return rep.alerts_per_week(spark.createDataFrame([], FRAUD_ALERTS.schema)).schema
 
 
-# -- reference SQL (DuckDB over the raw tables) -------------------------------
+# -- the same results stated as DuckDB SQL over the raw tables ---------------
 
 # The final state of the two streamed reports equals their batch versions.
 SUSPICIOUS_HEATMAP_STREAM_SQL = """

@@ -1,4 +1,4 @@
-"""Every job with a statable result against its reference SQL, on two table sets.
+"""Every job with a statable result against the DuckDB SQL that states it, on two table sets.
 
 ``odd`` holds NULLs, repeated rows and repeated keys; ``sf0.001`` is clean
 apart from the dirt the landing feed always carries.
@@ -12,7 +12,7 @@ from conftest import assert_same_rows
 from fraudlens.plans import detection, graph, loading, quality, reports, synthetic
 from fraudlens.streaming import jobs as streams
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL of its result, whether row order is part of the result)
 CASES = {
     "flag_on_ingest": (detection.flag_on_ingest, detection.FLAG_ON_INGEST_SQL, False),
     "mark_flagged": (detection.mark_flagged, detection.MARK_FLAGGED_SQL, False),
