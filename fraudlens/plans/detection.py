@@ -28,6 +28,10 @@ from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
 from fraudlens.sources.store import TableStore
 
 
+# The tables a detection run reads and writes.
+DETECTION_TABLES = ("transactions", "fraud_alerts")
+
+
 def run_detection_job(
     store: TableStore,
     run_ts: dt.datetime,
@@ -95,19 +99,19 @@ def mark_flagged(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables, run persisted detection, return the new alerts."""
-    store = loaded_store(spark, folder, "run_detection")
+    store = loaded_store(spark, folder, "run_detection", DETECTION_TABLES)
     return run_detection_job(store, RUN_TS, "intended")
 
 
 def run_detection_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Detection that leaves transactions unchanged; returns the new alerts."""
-    store = loaded_store(spark, folder, "run_detection_as_written")
+    store = loaded_store(spark, folder, "run_detection_as_written", DETECTION_TABLES)
     return run_detection_job(store, RUN_TS, "as_written")
 
 
 def detect_and_list_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run detection, then list every alert with transaction and customer, newest first."""
-    store = loaded_store(spark, folder, "detect_and_list_alerts")
+    store = loaded_store(spark, folder, "detect_and_list_alerts", (*DETECTION_TABLES, "customers"))
     run_detection_job(store, RUN_TS, "intended")
     db = store_tables(store)
     return alert_details(db.fraud_alerts, db.transactions, db.customers)
@@ -118,7 +122,9 @@ def severity_smoke_test(spark: SparkSession, folder: str) -> DataFrame:
 
     The probes are merged by id, so rerunning the test adds no second copy.
     """
-    store = loaded_store(spark, folder, "severity_smoke_test")
+    store = loaded_store(
+        spark, folder, "severity_smoke_test", (*DETECTION_TABLES, "customers", "accounts", "customer_devices")
+    )
     lookup = read_table(spark, table_path(folder, IDENTITY_LOOKUP.name), IDENTITY_LOOKUP)
     store.replace("customers", assign_identities(store.read("customers"), lookup, SEED))
     probes = inject_probe_transactions(

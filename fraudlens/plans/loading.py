@@ -65,10 +65,19 @@ def write_tables(store: TableStore, raw: FraudTables) -> None:
         store.replace(name, distinct_rows(df, name))
 
 
-def loaded_store(spark: SparkSession, folder: str, job: str) -> TableStore:
-    """A fresh store under the shared folder, loaded from a landing folder."""
+def loaded_store(
+    spark: SparkSession, folder: str, job: str, tables: tuple[str, ...] | None = None
+) -> TableStore:
+    """A fresh store under the shared folder, loaded from a landing folder.
+
+    Only ``tables`` (default: all six) are loaded, so a job pays for the
+    tables it reads and no others; a table not loaded reads as empty.
+    """
     store = TableStore(spark, shared_root(spark, job))
-    write_tables(store, open_tables(spark, folder))
+    raw = open_tables(spark, folder)
+    for name, df in raw.items():
+        if tables is None or name in tables:
+            store.replace(name, distinct_rows(df, name))
     return store
 
 
