@@ -95,10 +95,11 @@ def check_unique(df: DataFrame, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_foreign_keys(db: FraudTables) -> DataFrame:
-    """Rows whose single-column reference matches no row; NULL passes.
+def missing_references(db: FraudTables) -> DataFrame:
+    """Every row whose single-column reference matches no row; NULL passes.
 
-    One anti join per reference against the distinct target keys.
+    One anti join per reference against the distinct target keys. A row
+    appears once per broken reference; repeated rows are not collapsed.
     """
     parts = []
     for spec in CORE_TABLES:
@@ -115,11 +116,16 @@ def check_foreign_keys(db: FraudTables) -> DataFrame:
                     F.col(ref.column).alias("missing_value"),
                 )
             )
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
 
 
-def check_device_ownership(tx: DataFrame, links: DataFrame) -> DataFrame:
-    """Transactions on a device not registered to their customer.
+def check_foreign_keys(db: FraudTables) -> DataFrame:
+    """Rows whose single-column reference matches no row, each reported once."""
+    return missing_references(db).distinct()
+
+
+def unowned_device_use(tx: DataFrame, links: DataFrame) -> DataFrame:
+    """Transactions on a device not registered to their customer (not de-duplicated).
 
     Both ids must be present for the rule to apply; the account is not
     checked.
@@ -135,10 +141,14 @@ def check_device_ownership(tx: DataFrame, links: DataFrame) -> DataFrame:
             "customer_id",
             "device_id",
         )
-        .distinct()
     )
 
 
+def check_device_ownership(tx: DataFrame, links: DataFrame) -> DataFrame:
+    """Transactions on a device not registered to their customer, each once."""
+    return unowned_device_use(tx, links).distinct()
+
+
 def check_domains(df: DataFrame, table: str) -> DataFrame:
     """Text values longer than the declared length, in characters.
 
@@ -161,20 +171,39 @@ def check_domains(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def violation_report(db: FraudTables) -> DataFrame:
-    """All five checks reduced to distinct ``(table_name, rule, row_key)``.
+def row_rules(df: DataFrame, table: str) -> DataFrame:
+    """The NULL and length rules of one table in a single scan, no shuffle.
 
-    The report depends only on the rows, not on their order or partitioning.
+    Each failing ``(row, rule)`` is one output row; repeats are not removed.
+    """
+    spec = SPECS[table]
+    tests = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.required]
+    tests += [(f"length:{c}", F.length(F.col(c)) > F.lit(n)) for c, n in spec.lengths.items()]
+    return _exploded(df, spec, tests)
+
+
+def _violations(db: FraudTables) -> DataFrame:
+    """Every ``(table_name, rule, row_key)`` violation, repeats included.
+
+    Row-local rules cost one scan per table; each key and reference costs
+    one aggregation or anti join. The callers remove repeats once, at the end.
     """
     parts = []
     for spec in CORE_TABLES:
         df = getattr(db, spec.name)
-        parts.append(check_not_null(df, spec.name))
+        parts.append(row_rules(df, spec.name))
         parts.append(check_unique(df, spec.name).select(*REPORT_COLUMNS))
-        parts.append(check_domains(df, spec.name).select(*REPORT_COLUMNS))
-    parts.append(check_foreign_keys(db).select(*REPORT_COLUMNS))
-    parts.append(check_device_ownership(db.transactions, db.customer_devices).select(*REPORT_COLUMNS))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    parts.append(missing_references(db).select(*REPORT_COLUMNS))
+    parts.append(unowned_device_use(db.transactions, db.customer_devices).select(*REPORT_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def violation_report(db: FraudTables) -> DataFrame:
+    """All five checks reduced to distinct ``(table_name, rule, row_key)``.
+
+    The report depends only on the rows, not on their order or partitioning.
+    """
+    return _violations(db).distinct()
 
 
 def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
@@ -186,20 +215,18 @@ def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
     quarantined still loads. Returns the clean tables and the quarantine
     ``(table_name, row_key, rules)``, rules sorted and distinct.
     """
-    per_row = []
-    for spec in CORE_TABLES:
-        df = getattr(db, spec.name)
-        per_row.append(check_not_null(df, spec.name))
-        per_row.append(check_unique(df, spec.name).select(*REPORT_COLUMNS))
-        per_row.append(check_domains(df, spec.name).select(*REPORT_COLUMNS))
-    per_row.append(check_foreign_keys(db).select(*REPORT_COLUMNS))
-    per_row.append(check_device_ownership(db.transactions, db.customer_devices).select(*REPORT_COLUMNS))
-    violations = reduce(DataFrame.unionByName, per_row)
+    violations = _violations(db)
 
     # A duplicate e-mail is reported by its normalised value; map it back to
     # the rows that hold it, so the quarantine is keyed by each row's own key.
     cust = db.customers
-    dup_email = violations.where(F.col("rule") == "unique:email").select(F.col("row_key").alias("_k"))
+    dup_email = (
+        cust.where(F.col("email").isNotNull())
+        .groupBy(email_key(F.col("email")).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_k")
+    )
     email_rows = (
         cust.where(F.col("email").isNotNull())
         .join(dup_email, email_key(F.col("email")) == F.col("_k"), "left_semi")
