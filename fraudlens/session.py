@@ -8,11 +8,18 @@ from pyspark.sql import SparkSession
 # run time: it turns a join into a broadcast when one side proves small and
 # splits skewed partitions (one corporate customer holds about a tenth of all
 # transactions). Timestamps have no zone, and the session zone is pinned so
-# that date functions agree everywhere.
+# that date functions agree everywhere. Streaming de-duplication keeps every
+# transaction id it has seen (late rows must still count), so its state lives
+# in RocksDB on executor disk with incremental changelog checkpoints rather
+# than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
