@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from fraudlens.schema import CORE_TABLES, SPECS, TableSpec
 
-# Column each table is hash-partitioned on when its exact copies are removed.
-# It is the key the following joins use, so the de-duplication shuffle is the
-# only shuffle those joins need on that side.
+# Columns each table is hash-partitioned on when its exact copies are removed:
+# the table's own key, which no two different rows share, so no partition can
+# hold more than the copies of one row. For most tables it is also the key the
+# following joins use, so the de-duplication shuffle is the only shuffle those
+# joins need on that side. Links are partitioned on the pair, not on the
+# device, because one shared terminal may be linked to very many customers,
+# and alerts on their own id, because many may lack a transaction id.
 _DISTINCT_ON = {
     "customers": ("customer_id",),
     "accounts": ("account_id",),
     "devices": ("device_id",),
-    "customer_devices": ("device_id",),
+    "customer_devices": ("customer_id", "device_id"),
     "transactions": ("transaction_id",),
-    "fraud_alerts": ("transaction_id",),
+    "fraud_alerts": ("alert_id",),
     "customer_signups": ("signup_id",),
     "identity_lookup": ("row_num",),
 }
