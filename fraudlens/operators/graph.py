@@ -231,6 +231,31 @@ def most_flagged_customers(g: FraudGraph, k: int = 5) -> DataFrame:
     )
 
 
+def shared_device_alerts(g: FraudGraph, min_users: int = 2) -> DataFrame:
+    """Devices used by ``min_users`` or more customers that carry alerts.
+
+    A shared device links every one of its users to every alert raised on
+    it: the pattern of shared terminals and of devices taken over from their
+    owner. Returns ``(device_id, device_type, users, alerts, paths)`` with
+    ``paths = users * alerts``, the device's share of the alert paths. Both
+    counts are per-device aggregates, so the user-alert pairs are never
+    built, however many customers share a terminal.
+    """
+    users = _users_per_device(g).where(F.col("users") >= F.lit(min_users))
+    alerts = _alerts_by_device(g).groupBy("device_id").agg(F.count(F.lit(1)).alias("alerts"))
+    return (
+        users.join(alerts, "device_id")
+        .join(g.device.select("device_id", "device_type"), "device_id")
+        .select(
+            "device_id",
+            "device_type",
+            F.col("users").cast("bigint").alias("users"),
+            F.col("alerts").cast("bigint").alias("alerts"),
+            (F.col("users") * F.col("alerts")).cast("bigint").alias("paths"),
+        )
+    )
+
+
 def alert_distribution(g: FraudGraph) -> DataFrame:
     """Alert count per exact severity over TRIGGERED edges (users play no part)."""
     return (

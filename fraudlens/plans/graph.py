@@ -118,6 +118,11 @@ def merchant_location_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return gr.merchant_location_pivot(_graph(spark, folder))
 
 
+def shared_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices shared by two or more customers, with their alert and path counts."""
+    return gr.shared_device_alerts(_graph(spark, folder))
+
+
 def most_flagged_after_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Top names by paths in the graph rebuilt after a detection run."""
     db = open_tables(spark, folder).distinct()
@@ -168,6 +173,13 @@ all_alerts AS (SELECT * FROM alerts UNION ALL SELECT * FROM new_alerts),
 {GRAPH.format(tx='tx', alerts='all_alerts')}
 {_TOP_NAMES}"""
 
+# Grouping the expanded paths by device: users are the distinct customers,
+# and every user pairs with every alert, so alerts = paths / users.
+SHARED_DEVICE_ALERTS_SQL = f"""{_G}
+SELECT device_id, device_type, count(DISTINCT customer_id) AS users,
+       CAST(count(*) / count(DISTINCT customer_id) AS BIGINT) AS alerts, count(*) AS paths
+FROM paths GROUP BY device_id, device_type HAVING count(DISTINCT customer_id) >= 2"""
+
 ALERT_DISTRIBUTION_SQL = f"{_G} SELECT severity, count(*) AS count FROM anodes GROUP BY severity"
 
 SEVERITY_COUNTS_SQL = f"""{_G}

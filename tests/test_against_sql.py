@@ -60,6 +60,7 @@ CASES = {
     "alert_distribution": (graph.alert_distribution, graph.ALERT_DISTRIBUTION_SQL, False),
     "severity_counts": (graph.severity_counts, graph.SEVERITY_COUNTS_SQL, True),
     "daily_alert_trend": (graph.daily_alert_trend, graph.DAILY_ALERT_TREND_SQL, True),
+    "shared_device_alerts": (graph.shared_device_alerts, graph.SHARED_DEVICE_ALERTS_SQL, False),
     "most_flagged_after_detection": (
         graph.most_flagged_after_detection,
         graph.MOST_FLAGGED_AFTER_DETECTION_SQL,

@@ -12,6 +12,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import detection as det
 from fraudlens.operators import graph as gr
@@ -214,6 +215,22 @@ def test_merchant_location_pivot(g):
     assert "TX" not in rows["Amazon"]
 
 
+def test_shared_device_alerts_match_the_expanded_paths(g):
+    """Counts from per-device aggregates equal counts over the flattened paths."""
+    brute = {
+        r.device_id: (r.users, r.paths)
+        for r in gr.alert_paths(g)
+        .groupBy("device_id")
+        .agg(F.countDistinct("customer_id").alias("users"), F.count(F.lit(1)).alias("paths"))
+        .where(F.col("users") >= 2)
+        .collect()
+    }
+    rows = gr.shared_device_alerts(g).collect()
+    assert {r.device_id: (r.users, r.paths) for r in rows} == brute
+    assert brute
+    assert all(r.users * r.alerts == r.paths for r in rows)
+
+
 def test_severity_counts_on_empty_graph(spark, db):
     empty = db.with_tables(fraud_alerts=db.fraud_alerts.limit(0))
     got = [(r.severity, r["count"]) for r in gr.severity_counts(graph_of(empty)).collect()]
