@@ -158,3 +158,43 @@ def alert_details(alerts: DataFrame, tx: DataFrame, customers: DataFrame) -> Dat
         .select(*ALERT_DETAIL_COLUMNS)
         .orderBy(F.col("created_at").desc_nulls_last(), F.col("alert_id").asc())
     )
+
+
+def alert_customer_exposure(tx: DataFrame, alerts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer, the money behind their alerts, to rank investigation work.
+
+    An alerted transaction is attributed to its own customer and counts once,
+    however many alerts it has. Returns ``(customer_id, name,
+    alerted_transactions, alerts, alerted_amount, largest_amount, devices)``,
+    ``devices`` being the distinct devices the alerted transactions were made
+    on. Transactions without a customer are left out; a customer missing
+    from ``customers`` keeps a NULL name. Alerts are counted per transaction
+    before the join, and every aggregate is partial, so a customer holding a
+    large share of all transactions still costs one row per task.
+    """
+    per_tx = (
+        alerts.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("alerts"))
+    )
+    alerted = (
+        tx.where(F.col("customer_id").isNotNull())
+        .select("transaction_id", "customer_id", "device_id", "amount")
+        .join(per_tx, "transaction_id")
+    )
+    by_customer = alerted.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("alerted_transactions"),
+        F.sum("alerts").cast("bigint").alias("alerts"),
+        F.sum("amount").alias("alerted_amount"),
+        F.max("amount").alias("largest_amount"),
+        F.countDistinct("device_id").alias("devices"),
+    )
+    return by_customer.join(customers.select("customer_id", "name"), "customer_id", "left").select(
+        "customer_id",
+        "name",
+        "alerted_transactions",
+        "alerts",
+        "alerted_amount",
+        "largest_amount",
+        "devices",
+    )

@@ -142,6 +142,12 @@ def weekly_alerts_after_detection(spark: SparkSession, folder: str) -> DataFrame
     return rep.alerts_per_week(db.fraud_alerts.unionByName(new_alerts), "sunday")
 
 
+def alert_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted transactions, alerts, amounts and devices per customer."""
+    db = _db(spark, folder)
+    return rep.alert_customer_exposure(db.transactions, db.fraud_alerts, db.customers)
+
+
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     return register_views(_db(spark, folder))
 
@@ -226,3 +232,20 @@ SELECT 'vi_flagged_transactions_summary' AS view_name,
 UNION ALL SELECT 'vi_alerts_per_week', (SELECT count(*) FROM ({_weekly("alerts", "sunday")}))
 UNION ALL SELECT 'vi_risk_score_buckets', (SELECT count(*) FROM ({_RISK}))
 UNION ALL SELECT 'vi_suspicious_activity_heatmap', (SELECT count(*) FROM ({_HEATMAP}))"""
+
+ALERT_CUSTOMER_EXPOSURE_SQL = f"""
+WITH {DISTINCT_TABLES},
+per_tx AS (
+  SELECT transaction_id, count(*) AS alerts FROM fraud_alerts
+  WHERE transaction_id IS NOT NULL GROUP BY transaction_id),
+alerted AS (
+  SELECT tx.customer_id, tx.device_id, tx.amount, per_tx.alerts
+  FROM tx JOIN per_tx USING (transaction_id) WHERE tx.customer_id IS NOT NULL),
+by_customer AS (
+  SELECT customer_id, count(*) AS alerted_transactions, CAST(sum(alerts) AS BIGINT) AS alerts,
+         sum(amount) AS alerted_amount, max(amount) AS largest_amount,
+         count(DISTINCT device_id) AS devices
+  FROM alerted GROUP BY customer_id)
+SELECT b.customer_id, c.name, b.alerted_transactions, b.alerts, b.alerted_amount,
+       b.largest_amount, b.devices
+FROM by_customer b LEFT JOIN (SELECT DISTINCT customer_id, name FROM cust) c USING (customer_id)"""

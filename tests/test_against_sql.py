@@ -47,6 +47,7 @@ CASES = {
         False,
     ),
     "register_report_views": (reports.register_report_views, reports.REGISTER_REPORT_VIEWS_SQL, False),
+    "alert_customer_exposure": (reports.alert_customer_exposure, reports.ALERT_CUSTOMER_EXPOSURE_SQL, False),
     "customer_nodes": (graph.customer_nodes, graph.CUSTOMER_NODES_SQL, False),
     "device_nodes": (graph.device_nodes, graph.DEVICE_NODES_SQL, False),
     "uses_edges": (graph.uses_edges, graph.USES_EDGES_SQL, False),

@@ -215,6 +215,38 @@ def test_merchant_location_pivot(g):
     assert "TX" not in rows["Amazon"]
 
 
+def test_alert_customer_exposure(spark, after):
+    db2, _ = after
+    # Two made-up extra alerted transactions: one without a customer, one
+    # whose customer is not in the customers table.
+    extra_tx = spark.createDataFrame(
+        [
+            _tx("t9", None, None, "d2", "5000.00", "eBay", "CA", True),
+            _tx("t10", None, "c9", "d3", "7000.00", "eBay", "CA", True),
+        ],
+        SPECS["transactions"].schema,
+    )
+    extra_alerts = spark.createDataFrame(
+        [("x9", "t9", "Moderate", "m", RUN_TS), ("x10", "t10", "High", "h", RUN_TS), ("x11", None, "High", "h", RUN_TS)],
+        SPECS["fraud_alerts"].schema,
+    )
+    got = {
+        r.customer_id: (r.name, r.alerted_transactions, r.alerts, str(r.alerted_amount), str(r.largest_amount), r.devices)
+        for r in rep.alert_customer_exposure(
+            db2.transactions.unionByName(extra_tx),
+            db2.fraud_alerts.unionByName(extra_alerts),
+            db2.customers,
+        ).collect()
+    }
+    assert got == {
+        # t7 has two alerts but counts once; t6 has no device.
+        "c1": ("Ana", 3, 4, "21000.02", "9000.00", 1),
+        "c2": ("Bo", 2, 2, "12000.01", "6000.01", 1),
+        "c3": ("Bo", 1, 1, "8000.00", "8000.00", 1),
+        "c9": (None, 1, 1, "7000.00", "7000.00", 1),
+    }
+
+
 def test_shared_device_alerts_match_the_expanded_paths(g):
     """Counts from per-device aggregates equal counts over the flattened paths."""
     brute = {
