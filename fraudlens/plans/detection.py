@@ -25,7 +25,7 @@ from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_A
 from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP, TRANSACTIONS
 from fraudlens.functions.columns import above
 from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
-from fraudlens.sources.store import TableStore
+from fraudlens.sources.store import TableStore, month_of
 
 
 # The tables a detection run reads and writes.
@@ -44,16 +44,24 @@ def run_detection_job(
     start; the run's own writes go to new folders, so every later step of
     the run still sees the tables as they were before it.
     """
+    if mode not in ("intended", "as_written"):
+        raise ValueError(f"unknown detection mode {mode!r}")
     tx = store.read("transactions")
     alerts = store.read("fraud_alerts")
     pending = det.pending_transactions(tx, alerts, rules)
-    if pending.isEmpty():
+    # The months holding pending transactions: the only ones a run changes.
+    # There is one per calendar month the data spans, however large it is,
+    # so the list is small enough to bring to the driver.
+    months = [r[0] for r in pending.select(month_of(F.col("timestamp"))).distinct().collect()]
+    if not months:
         return store.spark.createDataFrame([], FRAUD_ALERTS.schema)
     new_alerts = det.generate_alerts(pending, run_ts, rules).select(*FRAUD_ALERTS.columns)
     if mode == "intended":
-        store.replace("transactions", det.mark_flagged(tx, alerts, rules))
-    elif mode != "as_written":
-        raise ValueError(f"unknown detection mode {mode!r}")
+        if store.is_monthly("transactions"):
+            affected = store.read("transactions", months=months)
+            store.replace_months("transactions", det.mark_flagged(affected, alerts, rules))
+        else:
+            store.replace("transactions", det.mark_flagged(tx, alerts, rules))
     path = store.append("fraud_alerts", new_alerts)
     return store.read_commit(path, "fraud_alerts")
 

@@ -5,10 +5,14 @@ path it is reading. Each table is therefore a folder of *commits*::
 
     <root>/<table>/<seq>-snapshot/   a full new version of the table
     <root>/<table>/<seq>-append/     rows added after the previous commits
+    <root>/<table>/<seq>-patch/      new versions of some partitions only
 
 A commit counts once Spark's job commit has written its ``_SUCCESS`` marker.
 The current table is the last committed snapshot plus every committed append
-after it. A job that dies mid-write leaves a folder without a marker, which
+after it. Transactions are kept in monthly partitions of their event time
+(``_month=YYYY-MM`` folders inside each commit); a patch replaces the months
+it holds and leaves the others as they are, so a change confined to a few
+months rewrites only those. A job that dies mid-write leaves a folder without a marker, which
 readers ignore and a rerun supersedes; nothing is ever deleted, so earlier
 versions stay readable. One writer per table is assumed.
 
@@ -20,12 +24,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.schema import SPECS
 
 _SNAPSHOT = "snapshot"
 _APPEND = "append"
+_PATCH = "patch"
+
+# Tables kept in monthly partitions, with the event-time column they are
+# partitioned on.
+MONTHLY_TABLES = {"transactions": "timestamp"}
+PARTITION_COLUMN = "_month"
+# Spark's folder name for a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_of(ts: Column) -> Column:
+    """The partition value of an event time: ``YYYY-MM`` (NULL stays NULL)."""
+    return F.date_format(ts, "yyyy-MM")
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
@@ -44,9 +62,10 @@ def shared_root(spark: SparkSession, *parts: str) -> str:
 class TableStore:
     """Commit-folder tables under one root path."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, monthly: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.monthly = MONTHLY_TABLES if monthly is None else monthly
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         hconf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -61,7 +80,7 @@ class TableStore:
         out = []
         for status in self._fs.listStatus(folder):
             parts = status.getPath().getName().split("-", 2)
-            if len(parts) < 2 or not parts[0].isdigit() or parts[1] not in (_SNAPSHOT, _APPEND):
+            if len(parts) < 2 or not parts[0].isdigit() or parts[1] not in (_SNAPSHOT, _APPEND, _PATCH):
                 continue
             label = parts[2] if len(parts) == 3 else ""
             out.append((int(parts[0]), parts[1], label, status.getPath().toString()))
@@ -83,30 +102,77 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return any(c[1] == _SNAPSHOT for c in self._commits(table))
 
-    def paths(self, table: str) -> list[str]:
-        """Folders that make up the current version of a table."""
+    def is_monthly(self, table: str) -> bool:
+        return table in self.monthly
+
+    def _partition_dirs(self, path: str) -> list[tuple[str, str]]:
+        """``(value, folder)`` of each partition folder inside a commit."""
+        prefix = PARTITION_COLUMN + "="
+        return sorted(
+            (st.getPath().getName()[len(prefix):], st.getPath().toString())
+            for st in self._fs.listStatus(self._Path(path))
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        )
+
+    def paths(self, table: str, months: list[str | None] | None = None) -> list[str]:
+        """Folders that make up the current version of a table.
+
+        For a monthly table these are partition folders, optionally only
+        those of ``months`` (``None`` in the list stands for a NULL month).
+        """
         commits = self._commits(table)
         start = max((i for i, c in enumerate(commits) if c[1] == _SNAPSHOT), default=0)
-        return [c[3] for c in commits[start:]]
+        if not self.is_monthly(table):
+            return [c[3] for c in commits[start:]]
+        current: dict[str, list[str]] = {}
+        for _, kind, _, path in commits[start:]:
+            for value, folder in self._partition_dirs(path):
+                if kind == _APPEND:
+                    current.setdefault(value, []).append(folder)
+                else:
+                    current[value] = [folder]
+        wanted = None if months is None else {_NULL_PARTITION if m is None else m for m in months}
+        return [f for v in sorted(current) if wanted is None or v in wanted for f in current[v]]
 
     def commit_names(self, table: str) -> list[str]:
         return [c[3].rsplit("/", 1)[-1] for c in self._commits(table)]
 
     # -- reading and writing ----------------------------------------------
-    def read(self, table: str, schema=None) -> DataFrame:
-        """The current rows of a table (empty with ``schema`` if none)."""
-        schema = schema or SPECS[table].schema
-        paths = self.paths(table)
+    def _read_paths(self, paths: list[str], schema) -> DataFrame:
+        # Partition folders are read as their own roots, so the partition
+        # column is not added back: it is derived from the rows anyway.
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read(self, table: str, schema=None, months: list[str | None] | None = None) -> DataFrame:
+        """The current rows of a table (empty with ``schema`` if none).
+
+        ``months`` limits a monthly table to those partitions; only their
+        files are listed and read.
+        """
+        return self._read_paths(self.paths(table, months), schema or SPECS[table].schema)
+
     def _write(self, table: str, df: DataFrame, kind: str, label: str) -> str:
         name = f"{self._next_seq(table):08d}-{kind}" + (f"-{label}" if label else "")
         path = f"{self.root}/{table}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        if self.is_monthly(table):
+            (
+                df.withColumn(PARTITION_COLUMN, month_of(F.col(self.monthly[table])))
+                .write.partitionBy(PARTITION_COLUMN)
+                .mode("errorifexists")
+                .parquet(path)
+            )
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _commit_paths(self, table: str, path: str) -> list[str]:
+        """The folders holding the rows of one commit."""
+        if self.is_monthly(table):
+            return [f for _, f in self._partition_dirs(path)]
+        return [path]
+
     def replace(self, table: str, df: DataFrame, label: str = "") -> str:
         """Commit ``df`` as the new full version of ``table``."""
         return self._write(table, df, _SNAPSHOT, label)
@@ -119,13 +185,23 @@ class TableStore:
         """
         return self._write(table, df, _APPEND, label)
 
+    def replace_months(self, table: str, df: DataFrame, label: str = "") -> str:
+        """Commit ``df`` as the new version of the months it holds.
+
+        Each month present in ``df`` replaces that month of ``table``; other
+        months stay as they are. ``df`` must hold every row of those months.
+        """
+        if not self.is_monthly(table):
+            raise ValueError(f"{table} is not kept in monthly partitions")
+        return self._write(table, df, _PATCH, label)
+
     def read_labelled(self, table: str, prefix: str, schema) -> DataFrame:
         """Rows of the committed folders whose label starts with ``prefix``."""
-        paths = [c[3] for c in self._commits(table) if c[2].startswith(prefix)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = [
+            p for c in self._commits(table) if c[2].startswith(prefix) for p in self._commit_paths(table, c[3])
+        ]
+        return self._read_paths(paths, schema)
 
     def read_commit(self, path: str, table: str) -> DataFrame:
         """The rows of a single commit folder."""
-        return self.spark.read.schema(SPECS[table].schema).parquet(path)
+        return self._read_paths(self._commit_paths(table, path), SPECS[table].schema)

@@ -52,6 +52,37 @@ def test_store_ignores_uncommitted_folders(spark):
     assert store.read("t", good.schema).collect() == good.collect()
 
 
+def test_month_patch_replaces_only_its_months(spark):
+    store = TableStore(spark, shared_root(spark, "store_test"), monthly={"t": "ts"})
+    schema = "k STRING, ts TIMESTAMP_NTZ"
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    store.replace("t", spark.createDataFrame([("a", jan), ("b", feb), ("n", None)], schema))
+    store.append("t", spark.createDataFrame([("c", jan)], schema))
+    # The new January holds a changed row and drops one; February and the
+    # NULL month stay as they were.
+    store.replace_months("t", spark.createDataFrame([("a2", jan)], schema))
+    rows = sorted(r.k for r in store.read("t", spark.createDataFrame([], schema).schema).collect())
+    assert rows == ["a2", "b", "n"]
+    only_null = store.read("t", spark.createDataFrame([], schema).schema, months=[None])
+    assert [r.k for r in only_null.collect()] == ["n"]
+
+
+def test_detection_rewrites_only_months_with_pending_rows(spark, tiny):
+    store = _store(spark, tiny, "detect_months")
+    tx, alerts = store.read("transactions"), store.read("fraud_alerts")
+    expected = sorted(det.mark_flagged(tx, alerts).collect())
+    months = {r[0] for r in tx.select(F.date_format("timestamp", "yyyy-MM")).distinct().collect()}
+    pending = {
+        r[0] for r in det.pending_transactions(tx, alerts).select(F.date_format("timestamp", "yyyy-MM")).distinct().collect()
+    }
+    det_jobs.run_detection_job(store, RUN_TS)
+    patch = [c for c in store.commit_names("transactions") if "-patch" in c]
+    assert len(patch) == 1
+    written = {f.rsplit("=", 1)[-1] for f in store.paths("transactions") if patch[0] in f}
+    assert written == pending and pending < months
+    assert sorted(store.read("transactions").collect()) == expected
+
+
 def test_detection_run_twice_changes_nothing(spark, tiny):
     store = _store(spark, tiny, "detect_twice")
     first = det_jobs.run_detection_job(store, RUN_TS)
