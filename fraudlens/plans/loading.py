@@ -11,7 +11,15 @@ from pyspark.sql import types as T
 from fraudlens.functions.columns import email_key
 from fraudlens.operators.quality import apply_defaults, quarantine, without_quarantined
 from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, SPECS, TRANSACTIONS
-from fraudlens.sources.raw import FraudTables, distinct_rows, open_tables, read_raw, read_table, table_path
+from fraudlens.sources.raw import (
+    FraudTables,
+    distinct_rows,
+    distinct_rows_by_month,
+    open_tables,
+    read_raw,
+    read_table,
+    table_path,
+)
 from fraudlens.sources.store import TableStore, shared_root
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -59,10 +67,15 @@ def store_tables(store: TableStore) -> FraudTables:
     return FraudTables(**{s.name: store.read(s.name) for s in CORE_TABLES})
 
 
-def write_tables(store: TableStore, raw: FraudTables) -> None:
-    """Write each raw table as a new snapshot, each exact row once."""
+def write_tables(store: TableStore, raw: FraudTables, tables: tuple[str, ...] | None = None) -> None:
+    """Write each raw table (or each of ``tables``) as a new snapshot, each exact row once."""
     for name, df in raw.items():
-        store.replace(name, distinct_rows(df, name))
+        if tables is not None and name not in tables:
+            continue
+        if store.is_monthly(name):
+            store.replace(name, distinct_rows_by_month(df, name, store.monthly[name]))
+        else:
+            store.replace(name, distinct_rows(df, name))
 
 
 def loaded_store(
@@ -74,10 +87,7 @@ def loaded_store(
     tables it reads and no others; a table not loaded reads as empty.
     """
     store = TableStore(spark, shared_root(spark, job))
-    raw = open_tables(spark, folder)
-    for name, df in raw.items():
-        if tables is None or name in tables:
-            store.replace(name, distinct_rows(df, name))
+    write_tables(store, open_tables(spark, folder), tables)
     return store
 
 
