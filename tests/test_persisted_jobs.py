@@ -14,7 +14,7 @@ from fraudlens.plans import graph as graph_jobs
 from fraudlens.plans import loading
 from fraudlens.plans import reports as report_jobs
 from fraudlens.schema import CUSTOMER_SIGNUPS
-from fraudlens.sources.raw import open_tables, read_table, table_path
+from fraudlens.sources.raw import distinct_rows, distinct_rows_by_month, open_tables, read_table, table_path
 from fraudlens.sources.store import TableStore, shared_root
 
 RUN_TS = dt.datetime(2026, 1, 5, 2, 0, 0)
@@ -83,6 +83,18 @@ def test_detection_rewrites_only_months_with_pending_rows(spark, tiny):
     assert sorted(store.read("transactions").collect()) == expected
 
 
+def test_month_layout_keeps_each_exact_row_once(spark, odd):
+    raw = open_tables(spark, odd).transactions
+    # Made up for the test: many copies of one row in one month, as a hot
+    # month with repeated deliveries would give.
+    hot = raw.limit(1)
+    for _ in range(5):
+        hot = hot.unionByName(hot)
+    rows = raw.unionByName(hot)
+    by_month = distinct_rows_by_month(rows, "transactions", "timestamp")
+    assert sorted(by_month.collect()) == sorted(distinct_rows(rows, "transactions").collect())
+
+
 def test_detection_run_twice_changes_nothing(spark, tiny):
     store = _store(spark, tiny, "detect_twice")
     first = det_jobs.run_detection_job(store, RUN_TS)
