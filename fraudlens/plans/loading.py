@@ -20,7 +20,7 @@ from fraudlens.sources.raw import (
     read_table,
     table_path,
 )
-from fraudlens.sources.store import TableStore, shared_root
+from fraudlens.sources.store import TableStore, month_of, shared_root
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -112,8 +112,17 @@ def merge_transactions(store: TableStore, batch: DataFrame, order: list[str]) ->
     id already in the target is skipped. Values are stored as delivered.
     Merging the same batch again adds nothing; a merge that stopped before
     its commit leaves the target as it was.
+
+    Deliveries of one id are copies of one row, and no job changes a stored
+    event time, so a stored copy lies in the same month as the arriving one:
+    only the months the batch touches (one per calendar month, so few) are
+    read from the target, not its whole history.
     """
-    target_ids = store.read("transactions").select("transaction_id")
+    if store.is_monthly("transactions"):
+        months = [r[0] for r in batch.select(month_of(F.col("timestamp"))).distinct().collect()]
+        target_ids = store.read("transactions", months=months).select("transaction_id")
+    else:
+        target_ids = store.read("transactions").select("transaction_id")
     new = first_arrivals(batch, "transaction_id", order).join(
         target_ids, "transaction_id", "left_anti"
     ).select(*TRANSACTIONS.columns)

@@ -147,6 +147,18 @@ def test_load_twice_gives_same_tables(spark, tiny):
     assert sorted(store.read("customers").collect()) == snap
 
 
+def test_merge_over_stored_months_keeps_one_row_per_id(spark, tiny):
+    store = TableStore(spark, shared_root(spark, "merge_months"))
+    loading.create_tables(store)
+    batch = loading.read_arrivals(spark, table_path(tiny, "account_transactions"))
+    even_months = batch.where(F.month("timestamp") % 2 == 0)
+    loading.merge_transactions(store, even_months, ["_file", "_row_index"])
+    merged = loading.merge_transactions(store, batch, ["_file", "_row_index"])
+    ids = [r.transaction_id for r in merged.select("transaction_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r.transaction_id for r in batch.select("transaction_id").collect()}
+
+
 def test_ingest_twice_adds_nothing(spark, tiny):
     store = TableStore(spark, shared_root(spark, "ingest_twice"))
     loading.create_tables(store)
