@@ -41,3 +41,29 @@ def test_summary_scans_only_needed_columns(spark, tiny):
     df = reports.suspicious_activity_heatmap(spark, tiny)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "risk_score" not in plan
+
+
+# Jobs whose every shuffle must stay spread over many tasks: no exchange to a
+# single partition, and so no window without a partition key.
+SPREAD_JOBS = [
+    detection.flag_on_ingest,
+    detection.mark_flagged,
+    detection.pending_transactions,
+    reports.flagged_transactions_summary,
+    reports.alerts_per_week,
+    reports.risk_score_buckets,
+    reports.suspicious_activity_heatmap,
+    reports.alert_details,
+    reports.alert_customer_exposure,
+    graph.alert_paths,
+    graph.most_flagged_customers,
+    graph.shared_device_alerts,
+    graph.daily_alert_trend,
+    quality.validate_fraud_tables,
+    quality.check_unique,
+]
+
+
+@pytest.mark.parametrize("job", SPREAD_JOBS, ids=lambda j: j.__name__)
+def test_no_shuffle_to_a_single_partition(spark, tiny, job):
+    assert "SinglePartition" not in _plan(job(spark, tiny))
