@@ -96,7 +96,9 @@ def _flagged_tx(spark: SparkSession, folder: str, also=None) -> DataFrame:
     """
     cond = F.col("is_flagged")
     if also is not None:
-        cond = F.coalesce(cond, F.lit(False)) | also
+        # In a filter a NULL flag counts as false, so the plain OR selects the
+        # same rows and, unlike a coalesce, is pushed into the Parquet scan.
+        cond = cond | also
     return one_per_key(read_raw(spark, folder, "transactions").where(cond), "transactions")
 
 
@@ -132,14 +134,22 @@ def heatmap_after_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_summary_after_detection(spark: SparkSession, folder: str) -> DataFrame:
-    db = _after_detection(_db(spark, folder))
+    """The summary after a run. A row is in it if it was flagged or the run
+    flags it, and only large rows can be flagged by a run, so only flagged or
+    large transactions are read and de-duplicated."""
+    large = above(F.col("amount"), DEFAULT_RULES.threshold)
+    db = _after_detection(_db(spark, folder).with_tables(transactions=_flagged_tx(spark, folder, large)))
     return rep.flagged_transactions_summary(db.transactions, db.accounts, db.customers, db.fraud_alerts)
 
 
 def weekly_alerts_after_detection(spark: SparkSession, folder: str) -> DataFrame:
-    db = _db(spark, folder)
-    new_alerts = det.generate_alerts(det.pending_transactions(db.transactions, db.fraud_alerts), RUN_TS)
-    return rep.alerts_per_week(db.fraud_alerts.unionByName(new_alerts), "sunday")
+    """Weekly counts after a run; only large transactions can raise alerts,
+    so only those are de-duplicated."""
+    large = above(F.col("amount"), DEFAULT_RULES.threshold)
+    tx = one_per_key(read_raw(spark, folder, "transactions").where(large), "transactions")
+    alerts = read_raw(spark, folder, "fraud_alerts")
+    new_alerts = det.generate_alerts(det.pending_transactions(tx, alerts), RUN_TS)
+    return rep.alerts_per_week(alerts.unionByName(new_alerts), "sunday")
 
 
 def alert_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
