@@ -124,10 +124,14 @@ def shared_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_flagged_after_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Top names by paths in the graph rebuilt after a detection run."""
+    """Top names by paths in the graph rebuilt after a detection run.
+
+    Path counts read no flag, so the run's only effect that matters here is
+    its new alerts; the transactions are used as they are.
+    """
     db = open_tables(spark, folder).distinct()
-    tx_after, new_alerts = det.detect(db.transactions, db.fraud_alerts, RUN_TS, "intended")
-    db = db.with_tables(transactions=tx_after, fraud_alerts=db.fraud_alerts.unionByName(new_alerts))
+    new_alerts = det.generate_alerts(det.pending_transactions(db.transactions, db.fraud_alerts), RUN_TS)
+    db = db.with_tables(fraud_alerts=db.fraud_alerts.unionByName(new_alerts.select(*db.fraud_alerts.columns)))
     return gr.most_flagged_customers(graph_of(db), TOP_K)
 
 
