@@ -1,11 +1,13 @@
-"""Whole-table properties of the reports, on clean and on odd tables."""
+"""Whole-table properties: report sums, and results independent of partitioning."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.plans import reports
+from fraudlens.plans import detection, graph, quality, reports, synthetic
 from fraudlens.sources.raw import open_tables
 
 
@@ -26,3 +28,29 @@ def test_risk_buckets_sum_to_the_customers(spark, folder):
     customers = open_tables(spark, folder).distinct().customers.count()
     total = reports.risk_score_buckets(spark, folder).agg(F.sum("customer_count")).first()[0]
     assert total == customers
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        detection.pending_transactions,
+        reports.suspicious_activity_heatmap,
+        reports.alert_customer_exposure,
+        graph.most_flagged_customers,
+        graph.shared_device_alerts,
+        quality.validate_fraud_tables,
+        synthetic.generate_transactions,
+        synthetic.assign_identities,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(Counter(job(spark, odd).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
