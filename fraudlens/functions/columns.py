@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_RULES, DetectionRules
 
-_TWO_POW_32 = float(2**32)
+_TWO_POW_52 = float(2**52)
 
 
 def above(amount: Column, limit) -> Column:
@@ -67,12 +67,13 @@ def hash_hex(seed, purpose: str, *keys: Column) -> Column:
 def seeded_uniform(seed, purpose: str, *keys: Column) -> Column:
     """A repeatable uniform value in [0, 1) for one row and one purpose.
 
-    ``u = int(first 8 hex digits of md5("<seed>:<purpose>:<key>")) / 2^32``.
+    ``u = int(first 13 hex digits of md5("<seed>:<purpose>:<key>")) / 2^52``,
+    exact in a double and fine enough to reach every row of a very large pool.
     It depends only on the row's key, so it is the same at any partitioning
     and on every retry of a task, unlike ``rand(seed)``.
     """
-    hx = F.substring(F.lower(hash_hex(seed, purpose, *keys)), 1, 8)
-    return F.conv(hx, 16, 10).cast("bigint").cast("double") / F.lit(_TWO_POW_32)
+    hx = F.substring(F.lower(hash_hex(seed, purpose, *keys)), 1, 13)
+    return F.conv(hx, 16, 10).cast("bigint").cast("double") / F.lit(_TWO_POW_52)
 
 
 def stable_uuid(seed, purpose: str, *keys: Column) -> Column:

@@ -11,7 +11,8 @@ path, expand the chain.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,13 @@ def triggered_edges(alerts: DataFrame, tx_nodes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FraudGraph:
-    """Four node frames and three edge frames."""
+    """Four node frames and three edge frames.
+
+    A graph built from the tables also keeps ``alerted``, each alert with its
+    transaction and device, and ``users``, each device with its users. Paths and
+    counts start from these: one join each, where nodes and edges would need one
+    for every step.
+    """
 
     customer: DataFrame
     device: DataFrame
@@ -99,6 +106,8 @@ class FraudGraph:
     uses: DataFrame
     used_in: DataFrame
     triggered: DataFrame
+    alerted: DataFrame | None = None
+    users: DataFrame | None = None
 
     def elements(self) -> list[tuple[str, DataFrame]]:
         labels = {
@@ -110,7 +119,7 @@ class FraudGraph:
             "used_in": "USED_IN",
             "triggered": "TRIGGERED",
         }
-        return [(labels[f.name], getattr(self, f.name)) for f in fields(self)]
+        return [(label, getattr(self, name)) for name, label in labels.items()]
 
 
 def build_graph(
@@ -130,6 +139,13 @@ def build_graph(
         uses=uses_edges(links, customers, devices),
         used_in=used_in_edges(tx, devices),
         triggered=triggered_edges(alerts, tx_nodes),
+        alerted=alerts.select("alert_id", "transaction_id", "severity", "description", "created_at").join(
+            tx.where(F.col("device_id").isNotNull()).select("transaction_id", "device_id", "amount", "merchant", "location", "timestamp"),
+            "transaction_id",
+        ),
+        users=links.select("customer_id", "device_id")
+        .join(customers.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email")), "customer_id")
+        .join(device_nodes(devices), "device_id"),
     )
 
 
@@ -140,8 +156,12 @@ def _alerts_by_device(
 
     The edges alone give ``(alert_id, transaction_id, device_id)``: an edge
     exists only between existing nodes. Node properties are joined only when
-    asked for, so an aggregate carries no column it does not need.
+    asked for, so an aggregate carries no column it does not need. Of a graph
+    built from tables, alerts on unknown devices are still among them; joining
+    the users of devices leaves those out.
     """
+    if g.alerted is not None:
+        return g.alerted.select("alert_id", "transaction_id", "device_id", *alert_cols, *tx_cols)
     base = g.triggered.select(F.col("dst").alias("alert_id"), F.col("src").alias("transaction_id")).join(
         g.used_in.select(F.col("dst").alias("transaction_id"), F.col("src").alias("device_id")),
         "transaction_id",
@@ -159,32 +179,29 @@ def alert_paths(g: FraudGraph) -> DataFrame:
     Alerts are joined to their transactions first (one-to-one on a unique
     key), and expanded to the device's users last.
     """
-    users = g.uses.select(F.col("src").alias("customer_id"), F.col("dst").alias("device_id"))
-    cust = g.customer.select(
-        "customer_id",
-        F.col("name").alias("customer_name"),
-        F.col("email").alias("customer_email"),
-    )
     alert_props = ("severity", "description", "created_at")
     tx_props = ("amount", "merchant", "location", "timestamp")
-    return (
-        _alerts_by_device(g, alert_props, tx_props)
-        .join(g.device, "device_id")
-        .join(users, "device_id")
-        .join(cust, "customer_id")
-        .select(*PATH_COLUMNS)
-    )
+    return _alerts_by_device(g, alert_props, tx_props).join(_device_users(g), "device_id").select(*PATH_COLUMNS)
+
+
+def _device_users(g: FraudGraph) -> DataFrame:
+    """Each device with its properties and one of its users, a row per USES edge."""
+    if g.users is not None:
+        return g.users
+    names = g.customer.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"))
+    edges = g.uses.select(F.col("src").alias("customer_id"), F.col("dst").alias("device_id"))
+    return edges.join(names, "customer_id").join(g.device, "device_id")
 
 
 def alert_facts(g: FraudGraph) -> DataFrame:
     """One fact row per path: alert severity and time, transaction amount and place."""
-    users = g.uses.select(F.col("dst").alias("device_id"))
+    users = _device_users(g).select("device_id")
     facts = _alerts_by_device(g, ("severity", "created_at"), ("amount", "merchant", "location"))
     return facts.join(users, "device_id").select(*FACT_COLUMNS)
 
 
 def _users_per_device(g: FraudGraph) -> DataFrame:
-    return g.uses.groupBy(F.col("dst").alias("device_id")).agg(F.count(F.lit(1)).alias("users"))
+    return _device_users(g).groupBy("device_id").agg(F.count(F.lit(1)).alias("users"))
 
 
 def _path_counts(
@@ -217,14 +234,11 @@ def most_flagged_customers(g: FraudGraph, k: int = 5) -> DataFrame:
     """
     alerts_per_device = _alerts_by_device(g).groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
     per_customer = (
-        g.uses.select(F.col("src").alias("customer_id"), F.col("dst").alias("device_id"))
+        _device_users(g).select("device_id", F.col("customer_name").alias("name"))
         .join(alerts_per_device, "device_id")
-        .groupBy("customer_id")
-        .agg(F.sum("n").alias("n"))
     )
     return (
-        per_customer.join(g.customer.select("customer_id", "name"), "customer_id")
-        .groupBy("name")
+        per_customer.groupBy("name")
         .agg(F.sum("n").cast("bigint").alias("alerts"))
         .orderBy(F.col("alerts").desc(), F.col("name").asc_nulls_last())
         .limit(k)
@@ -258,11 +272,7 @@ def shared_device_alerts(g: FraudGraph, min_users: int = 2) -> DataFrame:
 
 def alert_distribution(g: FraudGraph) -> DataFrame:
     """Alert count per exact severity over TRIGGERED edges (users play no part)."""
-    return (
-        g.alert.join(g.triggered.select(F.col("dst").alias("alert_id")), "alert_id", "left_semi")
-        .groupBy("severity")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return g.alert.groupBy("severity").agg(F.count(F.lit(1)).alias("count"))
 
 
 def severity_counts(g: FraudGraph) -> DataFrame:
@@ -271,8 +281,8 @@ def severity_counts(g: FraudGraph) -> DataFrame:
     order = spark.createDataFrame(
         [(i, s) for i, s in enumerate(SEVERITIES)], "rank INT, severity STRING"
     )
-    standard = g.alert.where(F.col("severity").isin(*SEVERITIES))
-    counts = _path_counts(_with_alerts(g, standard), ("severity",))
+    standard = _with_alerts(g, lambda alerts: alerts.where(F.col("severity").isin(*SEVERITIES)))
+    counts = _path_counts(standard, ("severity",))
     return (
         order.join(counts, "severity", "left")
         .select("rank", "severity", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
@@ -283,32 +293,21 @@ def severity_counts(g: FraudGraph) -> DataFrame:
 
 def daily_alert_trend(g: FraudGraph) -> DataFrame:
     """Path count per calendar day of alert creation, ascending; NULL days dropped."""
-    dated = g.alert.where(F.col("created_at").isNotNull()).withColumn("date", F.to_date("created_at"))
-    return _path_counts(_with_alerts(g, dated), ("date",)).orderBy("date")
+    dated = _with_alerts(g, lambda alerts: alerts.where("created_at is not null").withColumn("date", F.to_date("created_at")))
+    return _path_counts(dated, ("date",)).orderBy("date")
 
 
-def merchant_location_pivot(g: FraudGraph, locations: list[str] | None = None) -> DataFrame:
-    """Merchant x location matrix of path counts with a severity, zero-filled.
+def merchant_location_pivot(g: FraudGraph) -> DataFrame:
+    """Path count for each merchant and location, over alerts with a severity.
 
-    Rows with a NULL merchant or location are left out. Pass ``locations`` to
-    fix the columns; otherwise they are discovered from the data.
+    One row for each pair that has paths: ``merchant``, ``location``, ``count``.
+    Rows with a NULL merchant or location are left out.
     """
-    counts = (
-        _path_counts_with_severity(g)
-        .where(F.col("merchant").isNotNull() & F.col("location").isNotNull())
-    )
-    pivoted = counts.groupBy("merchant").pivot("location", locations).agg(F.sum("count"))
-    value_cols = [c for c in pivoted.columns if c != "merchant"]
-    return pivoted.fillna(0, subset=value_cols).select(
-        "merchant", *[F.col(c).cast("bigint").alias(c) for c in value_cols]
-    )
-
-
-def _path_counts_with_severity(g: FraudGraph) -> DataFrame:
-    rated = g.alert.where(F.col("severity").isNotNull())
-    return _path_counts(_with_alerts(g, rated), ("severity",), ("merchant", "location"), by=("merchant", "location"))
+    rated = _with_alerts(g, lambda alerts: alerts.where("severity is not null"))
+    counts = _path_counts(rated, ("severity",), ("merchant", "location"), by=("merchant", "location"))
+    return counts.where("merchant is not null and location is not null")
 
 
-def _with_alerts(g: FraudGraph, alerts: DataFrame) -> FraudGraph:
-    """``g`` restricted to the alert nodes in ``alerts`` (and their edges)."""
-    return FraudGraph(**{**{f.name: getattr(g, f.name) for f in fields(g)}, "alert": alerts})
+def _with_alerts(g: FraudGraph, change: Callable[[DataFrame], DataFrame]) -> FraudGraph:
+    """``g`` with its alerts filtered or extended by ``change``."""
+    return replace(g, alert=change(g.alert), alerted=None if g.alerted is None else change(g.alerted))

@@ -98,14 +98,16 @@ def check_unique(df: DataFrame, table: str) -> DataFrame:
 def missing_references(db: FraudTables) -> DataFrame:
     """Every row whose single-column reference matches no row; NULL passes.
 
-    One anti join per reference against the distinct target keys. A row
+    One anti join per reference. The targets are not de-duplicated: repeated
+    keys change nothing, and adaptive execution splits a hot key only where both
+    sides come straight from a shuffle. A row
     appears once per broken reference; repeated rows are not collapsed.
     """
     parts = []
     for spec in CORE_TABLES:
         df = getattr(db, spec.name)
         for ref in spec.references:
-            targets = getattr(db, ref.target).select(F.col(ref.target_column).alias("_ref")).distinct()
+            targets = getattr(db, ref.target).select(F.col(ref.target_column).alias("_ref"))
             parts.append(
                 df.where(F.col(ref.column).isNotNull())
                 .join(targets, F.col(ref.column) == F.col("_ref"), "left_anti")
@@ -130,7 +132,7 @@ def unowned_device_use(tx: DataFrame, links: DataFrame) -> DataFrame:
     Both ids must be present for the rule to apply; the account is not
     checked.
     """
-    pairs = links.select("customer_id", "device_id").distinct()
+    pairs = links.select("customer_id", "device_id")
     return (
         tx.where(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
         .join(pairs, ["customer_id", "device_id"], "left_anti")

@@ -22,13 +22,9 @@ from fraudlens.functions.columns import hash_hex, pick, seeded_uniform, stable_u
 from fraudlens.operators.detection import flag_on_ingest
 from fraudlens.schema import TRANSACTIONS
 
-# Hash buckets of the dense index. The bucket-size table has at most this
-# many rows per group, which bounds what is collected or broadcast.
-INDEX_BUCKETS = 1024
-
-# A draw pool up to this many rows is broadcast to the requests; a larger
-# pool is joined by shuffle, where uniform draws spread evenly over indexes.
-BROADCAST_POOL_ROWS = 200_000
+# Hash buckets of the dense index for each shuffle partition, so that the
+# numbering uses every task and evens out the buckets' sizes.
+BUCKETS_PER_PARTITION = 4
 
 MERCHANTS = ["Amazon", "eBay", "Walmart", "Target"]
 LOCATIONS = ["NY", "CA", "TX", "FL"]
@@ -39,7 +35,7 @@ def dense_index(
     order: Column,
     tie: Sequence[str],
     groups: Sequence[str] = (),
-    buckets: int = INDEX_BUCKETS,
+    buckets: int | None = None,
     name: str = "idx",
 ) -> tuple[DataFrame, DataFrame]:
     """Number rows 0..n-1 (within each group) by ``(order, *tie)``.
@@ -49,12 +45,14 @@ def dense_index(
     bucket is numbered with a window partitioned by (group, bucket), and the
     running total of the smaller buckets is added. The result equals one
     ``row_number`` over each whole group, but no task holds more than a
-    bucket, even for a group with a third of all rows.
+    bucket, even for a group with a third of all rows. The number of buckets
+    follows the session's shuffle partitions and does not change the result.
 
     Returns the indexed rows (column ``name``) and the group sizes (column
     ``size``; one row when ungrouped).
     """
     g = list(groups)
+    buckets = buckets or BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = df.withColumn("_u", order).withColumn(
         "_b", F.least(F.floor(F.col("_u") * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
     )
@@ -87,9 +85,8 @@ def draw_rows(
 
     The pool is numbered by :func:`dense_index`; each request takes index
     ``floor(u * n)`` with ``u`` seeded by its own key. The pool's size is
-    read from the bucket table (at most ``INDEX_BUCKETS`` rows). A small pool
-    is broadcast, so even a pool of a few rows shared by billions of
-    requests has no hot join key. Requests keep their columns and gain the
+    summed from the bucket table. Adaptive execution broadcasts a pool that
+    proves small and splits the requests of a hot index. Requests keep their columns and gain the
     pool's; an empty pool gives NULLs.
     """
     indexed, size = dense_index(
@@ -101,10 +98,9 @@ def draw_rows(
         extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in pool.schema.fields]
         return requests.select("*", *extra)
     target = F.floor(seeded_uniform(seed, purpose, F.col(request_key)) * F.lit(total)).cast("bigint")
-    side = F.broadcast(indexed) if total <= BROADCAST_POOL_ROWS else indexed
     return (
         requests.withColumn("_idx", target)
-        .join(side, "_idx", "left")
+        .join(indexed, "_idx", "left")
         .drop("_idx")
     )
 
@@ -311,9 +307,6 @@ def assign_identities(customers: DataFrame, lookup: DataFrame, seed=0) -> DataFr
         F.col("email").alias("_email"),
         F.lit(True).alias("_hit"),
     )
-    n_lookup = lookup.count()
-    if n_lookup <= BROADCAST_POOL_ROWS:
-        names = F.broadcast(names)
     return (
         indexed.withColumn("_pos", F.col("_pos") + F.lit(1))
         .join(names, "_pos", "left")

@@ -93,16 +93,11 @@ def pending_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions table after a detection run (in memory).
-
-    The amount test is row-local, so each side of the split is filtered
-    before its de-duplication: small transactions are de-duplicated without
-    meeting the alerts, and only large ones go on to the alert join.
-    """
-    hit = det.is_large()
-    alerts = read_raw(spark, folder, "fraud_alerts")
-    rest = distinct_tx(spark, folder, ~hit).select(*TRANSACTIONS.columns)
-    return rest.unionByName(det.flag_pending(distinct_tx(spark, folder, hit), alerts))
+    """Load the tables, rewrite the transactions with pending rows flagged, return what is stored."""
+    store = loaded_store(spark, folder, "mark_flagged", DETECTION_TABLES)
+    marked = det.mark_flagged(store.read("transactions"), store.read("fraud_alerts"), DEFAULT_RULES)
+    store.replace("transactions", marked)
+    return store.read("transactions")
 
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def rebuild_graph(store: TableStore, g: gr.FraudGraph) -> DataFrame:
 def read_graph(store: TableStore, schemas: gr.FraudGraph) -> gr.FraudGraph:
     """The stored graph, read with the schemas of ``schemas``' frames."""
     frames = {}
-    for (label, df), field in zip(schemas.elements(), gr.FraudGraph.__dataclass_fields__):
+    for (label, df), field in zip(schemas.elements(), gr.FraudGraph.__dataclass_fields__, strict=False):
         frames[field] = store.read(GRAPH_TABLES[label], df.schema)
     return gr.FraudGraph(**frames)
 

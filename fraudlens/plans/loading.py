@@ -62,6 +62,32 @@ def load_tables(store: TableStore, raw: FraudTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("table_name", "rows_read", "rows_loaded")
 
 
+def register_tables(store: TableStore) -> None:
+    """Make the six stored tables known to the session's catalog under their names.
+
+    Each becomes an external table over its last snapshot, with the declared
+    types, so ``SELECT ... FROM transactions`` works and rows inserted later show.
+    A table that is registered already is pointed at the new snapshot; its old
+    files stay.
+    """
+    spark = store.spark
+    for spec in CORE_TABLES:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema)
+        if spark.catalog.tableExists(spec.name):
+            if spark.catalog.getTable(spec.name).tableType != "EXTERNAL":
+                raise RuntimeError(f"{spec.name} is another table or view, which is not replaced")
+            spark.sql(f"DROP TABLE {spec.name}")
+        spark.sql(f"CREATE TABLE {spec.name} ({columns}) USING parquet LOCATION '{store.paths(spec.name)[-1]}'")
+
+
+def load_catalog_tables(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Load a landing folder into catalog tables; returns the row counts of :func:`load_tables`."""
+    store = TableStore(spark, shared_root(spark, job), monthly={})
+    counts = load_tables(store, open_tables(spark, folder))
+    register_tables(store)
+    return counts
+
+
 def store_tables(store: TableStore) -> FraudTables:
     """The current six tables of a store."""
     return FraudTables(**{s.name: store.read(s.name) for s in CORE_TABLES})
@@ -196,9 +222,8 @@ def strict_load(store: TableStore, raw: FraudTables, strict: bool = True) -> Dat
 
 
 def load_fraud_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the six raw tables into persisted tables; report rows read and loaded."""
-    store = TableStore(spark, shared_root(spark, "load_fraud_tables"))
-    return load_tables(store, open_tables(spark, folder))
+    """Load the six raw tables into catalog tables; report rows read and loaded."""
+    return load_catalog_tables(spark, folder, "load_fraud_tables")
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:

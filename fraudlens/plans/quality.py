@@ -27,11 +27,11 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_foreign_keys(open_tables(spark, folder).exact_distinct())
+    return q.check_foreign_keys(open_tables(spark, folder))
 
 
 def check_device_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    db = open_tables(spark, folder).exact_distinct()
+    db = open_tables(spark, folder)
     return q.check_device_ownership(db.transactions, db.customer_devices)
 
 

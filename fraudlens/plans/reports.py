@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
 from fraudlens.plans.defaults import RUN_TS
+from fraudlens.plans.loading import load_catalog_tables
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, week_sql
 from fraudlens.config import DEFAULT_RULES
 from fraudlens.functions.columns import above
 from fraudlens.sources.raw import FraudTables, one_per_key, open_tables, read_raw
 
-# The four report views, in Spark SQL over the base table views. A view
-# stores its text, so each read resolves the base views as they are then and
-# later writes show through.
+# The four report views, in Spark SQL over the catalog tables. A view stores
+# its text, so each read sees the tables as they are then.
 REPORT_VIEWS = {
     "vi_flagged_transactions_summary": """
         SELECT t.transaction_id, c.customer_id, c.name AS customer_name, c.email, c.risk_score,
@@ -50,23 +50,10 @@ REPORT_VIEWS = {
 }
 
 
-def register_base_views(db: FraudTables) -> None:
-    """Expose the six tables as temp views under their own names."""
-    for name, df in db.items():
-        df.createOrReplaceTempView(name)
-
-
-def register_views(db: FraudTables) -> DataFrame:
-    """Drop and recreate the four report views; return ``(view_name, row_count)``.
-
-    Re-registering replaces the views without error. The base views are
-    replaced too, so the report views read ``db`` as given.
-    """
-    spark = db.customers.sparkSession
-    register_base_views(db)
+def register_views(spark: SparkSession) -> DataFrame:
+    """Create or replace the four report views over the catalog tables; return ``(view_name, row_count)``."""
     for name, sql in REPORT_VIEWS.items():
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count"
@@ -159,7 +146,9 @@ def alert_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
-    return register_views(_db(spark, folder))
+    """Load the tables into the catalog and register the report views over them."""
+    load_catalog_tables(spark, folder, "register_report_views")
+    return register_views(spark)
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

@@ -64,7 +64,7 @@ paths AS (
 
 def uniform(key_sql: str) -> str:
     """DuckDB form of the seeded uniform value of a key string."""
-    return f"((('0x' || substr(md5({key_sql}), 1, 8))::BIGINT) / 4294967296.0)"
+    return f"((('0x' || substr(md5({key_sql}), 1, 13))::BIGINT) / 4503599627370496.0)"
 
 
 def uuid_of(key_sql: str) -> str:

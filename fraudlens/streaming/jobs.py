@@ -19,6 +19,7 @@ once.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -61,14 +62,29 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _label(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def _label(batch_id: int, stream: str) -> str:
+    return f"b{batch_id:012d}-{stream}"
+
+
+def stream_name(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in ``checkpoint``.
+
+    Batch numbers start again with a new checkpoint; the name keeps two streams
+    into one store apart.
+    """
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _pass_over(batch: DataFrame) -> None:
+    """Run a batch that is written already, so that its streaming state is committed."""
+    batch.write.format("noop").mode("overwrite").save()
 
 
 def detection_batch_writer(
     store: TableStore,
     rules: DetectionRules = DEFAULT_RULES,
     clock: Callable[[], dt.datetime] | None = None,
+    stream: str = "",
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of streaming detection.
 
@@ -80,15 +96,21 @@ def detection_batch_writer(
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
+        label = _label(batch_id, stream)
         if store.has_commit("fraud_alerts", label):
+            _pass_over(batch)
             return
-        run_ts = clock()
-        alerts = store.read("fraud_alerts")
-        tx_after, new_alerts = det.detect(batch, alerts, run_ts, "intended", rules)
-        if not store.has_commit("transactions", label):
-            store.append("transactions", tx_after, label)
-        store.append("fraud_alerts", new_alerts, label)
+        # Both writes read the batch; without this the source and the
+        # de-duplication would run for each.
+        batch = batch.persist()
+        try:
+            alerts = store.read("fraud_alerts")
+            tx_after, new_alerts = det.detect(batch, alerts, clock(), "intended", rules)
+            if not store.has_commit("transactions", label):
+                store.append("transactions", tx_after, label)
+            store.append("fraud_alerts", new_alerts, label)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -107,7 +129,7 @@ def start_detection_stream(
     firsts = read_stream(spark, source, "transactions", max_files_per_trigger).dropDuplicates(
         ["transaction_id"]
     )
-    writer = firsts.writeStream.foreachBatch(detection_batch_writer(store, rules, clock)).option(
+    writer = firsts.writeStream.foreachBatch(detection_batch_writer(store, rules, clock, stream_name(checkpoint))).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -119,12 +141,14 @@ def stream_alerts(store: TableStore) -> DataFrame:
     return store.read_labelled("fraud_alerts", "b", FRAUD_ALERTS.schema)
 
 
-def snapshot_batch_writer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]:
+def snapshot_batch_writer(store: TableStore, table: str, stream: str = "") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` for a complete-mode aggregate: one snapshot per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
-        if not store.has_commit(table, label):
+        label = _label(batch_id, stream)
+        if store.has_commit(table, label):
+            _pass_over(batch)
+        else:
             store.replace(table, batch, label)
 
     return write
@@ -133,7 +157,7 @@ def snapshot_batch_writer(store: TableStore, table: str) -> Callable[[DataFrame,
 def _start_complete(agg: DataFrame, store: TableStore, table: str, checkpoint: str, available_now: bool):
     writer = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_batch_writer(store, table))
+        .foreachBatch(snapshot_batch_writer(store, table, stream_name(checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -150,11 +174,11 @@ def start_heatmap_stream(
 ) -> StreamingQuery:
     """Keep the flagged-transaction heatmap current as transactions arrive.
 
-    A transaction delivered twice counts once, however late the repeat.
+    A transaction delivered twice counts once, however late the repeat. Only
+    flagged ones are remembered; copies share their flag.
     """
-    firsts = read_stream(spark, source, "transactions", max_files_per_trigger).dropDuplicates(
-        ["transaction_id"]
-    )
+    flagged = read_stream(spark, source, "transactions", max_files_per_trigger).where("is_flagged")
+    firsts = flagged.dropDuplicates(["transaction_id"])
     return _start_complete(rep.suspicious_activity_heatmap(firsts), store, HEATMAP_TABLE, checkpoint, available_now)
 
 

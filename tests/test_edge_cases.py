@@ -208,11 +208,8 @@ def test_daily_trend(g):
 
 
 def test_merchant_location_pivot(g):
-    rows = {r.merchant: r.asDict() for r in gr.merchant_location_pivot(g).collect()}
-    assert set(rows) == {"Amazon", "eBay"}
-    assert rows["Amazon"]["CA"] == 0 and rows["Amazon"]["NY"] == 6
-    assert rows["eBay"]["CA"] == 1 and rows["eBay"]["NY"] == 1
-    assert "TX" not in rows["Amazon"]
+    rows = {tuple(r) for r in gr.merchant_location_pivot(g).collect()}
+    assert rows == {("Amazon", "NY", 6), ("eBay", "CA", 1), ("eBay", "NY", 1)}
 
 
 def test_alert_customer_exposure(spark, after):

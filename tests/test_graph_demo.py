@@ -68,9 +68,5 @@ def test_one_day_with_three_alerts(demo):
 
 
 def test_pivot_has_a_one_on_each_chain(demo):
-    rows = {r.merchant: r.asDict() for r in gr.merchant_location_pivot(demo).collect()}
-    assert set(rows) == {"Amazon", "eBay", "Walmart"}
-    expected = {("Amazon", "NY"), ("eBay", "CA"), ("Walmart", "TX")}
-    for merchant, row in rows.items():
-        for loc in ("NY", "CA", "TX"):
-            assert row[loc] == (1 if (merchant, loc) in expected else 0)
+    rows = {tuple(r) for r in gr.merchant_location_pivot(demo).collect()}
+    assert rows == {("Amazon", "NY", 1), ("eBay", "CA", 1), ("Walmart", "TX", 1)}

@@ -208,11 +208,25 @@ def test_graph_rebuild_replaces(spark, tiny):
 
 
 def test_report_views_show_later_writes(spark, tiny):
-    db = open_tables(spark, tiny).distinct()
-    report_jobs.register_views(db)
-    before = spark.table("vi_suspicious_activity_heatmap").count()
-    report_jobs.register_base_views(db.with_tables(transactions=db.transactions.limit(0)))
-    assert before > 0
-    assert spark.table("vi_suspicious_activity_heatmap").count() == 0
-    again = report_jobs.register_views(db)
+    report_jobs.register_report_views(spark, tiny)
+    jobs = {
+        "vi_flagged_transactions_summary": report_jobs.flagged_transactions_summary,
+        "vi_alerts_per_week": report_jobs.alerts_per_week,
+        "vi_risk_score_buckets": report_jobs.risk_score_buckets,
+        "vi_suspicious_activity_heatmap": report_jobs.suspicious_activity_heatmap,
+    }
+    assert jobs.keys() == report_jobs.REPORT_VIEWS.keys()
+    for view, job in jobs.items():
+        rows = spark.table(view)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, job(spark, tiny).select(*rows.columns).collect()))
+    spark.sql("INSERT INTO transactions SELECT 'new', account_id, customer_id, device_id, amount, 'New shop', location, timestamp, true, reason FROM transactions LIMIT 1")
+    assert spark.table("transactions").where("transaction_id = 'new'").count() == 1
+    assert spark.table("vi_suspicious_activity_heatmap").where("merchant = 'New shop'").count() == 1
+    again = report_jobs.register_report_views(spark, tiny)
     assert {r.view_name for r in again.collect()} == set(report_jobs.REPORT_VIEWS)
+    assert spark.table("vi_suspicious_activity_heatmap").where("merchant = 'New shop'").count() == 0
+
+
+def test_marked_transactions_are_stored(spark, tiny):
+    rows = det_jobs.mark_flagged(spark, tiny)
+    assert all("mark_flagged" in f for f in rows.inputFiles())

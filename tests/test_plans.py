@@ -67,3 +67,11 @@ SPREAD_JOBS = [
 @pytest.mark.parametrize("job", SPREAD_JOBS, ids=lambda j: j.__name__)
 def test_no_shuffle_to_a_single_partition(spark, tiny, job):
     assert "SinglePartition" not in _plan(job(spark, tiny))
+
+
+@pytest.mark.parametrize(
+    "job", [graph.alert_paths, graph.alert_facts, graph.severity_counts, graph.daily_alert_trend, graph.most_flagged_customers], ids=lambda j: j.__name__
+)
+def test_graph_jobs_need_few_joins(spark, tiny, job):
+    joins = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    assert joins <= 5

@@ -109,3 +109,51 @@ def test_weekly_stream_restart_matches_batch_report(spark, tiny, landing):
     got = Counter(tuple(r) for r in store.read(streams.WEEKLY_TABLE, schema).collect())
     batch = rep.alerts_per_week(read_raw(spark, tiny, "fraud_alerts"))
     assert got == Counter(tuple(r) for r in batch.collect())
+
+
+class _StopsAfterWrite(TableStore):
+    """A store whose process ends right after its first write to ``table``."""
+
+    table = ""
+
+    def _write(self, table, df, kind, label):
+        path = super()._write(table, df, kind, label)
+        if table == self.table:
+            self.table = ""
+            raise RuntimeError("stopped after the write")
+        return path
+
+
+@pytest.mark.parametrize("table", ["fraud_alerts", streams.HEATMAP_TABLE, streams.WEEKLY_TABLE])
+def test_first_restart_after_a_stop_between_write_and_commit(spark, tiny, table):
+    root = shared_root(spark, "stop_test")
+    store = _StopsAfterWrite(spark, root)
+    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
+    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
+    start, source = {
+        "fraud_alerts": (streams.start_detection_stream, "account_transactions"),
+        streams.HEATMAP_TABLE: (streams.start_heatmap_stream, "account_transactions"),
+        streams.WEEKLY_TABLE: (streams.start_weekly_alerts_stream, "fraud_alerts"),
+    }[table]
+    store.table = table
+    with pytest.raises(Exception):
+        start(spark, table_path(tiny, source), store, root + "/_checkpoint").awaitTermination()
+    start(spark, table_path(tiny, source), store, root + "/_checkpoint").awaitTermination()
+    db = open_tables(spark, tiny).distinct()
+    if table == "fraud_alerts":
+        assert streams.stream_alerts(store).count() == det.pending_transactions(db.transactions, db.fraud_alerts).count()
+    else:
+        batch = rep.suspicious_activity_heatmap(db.transactions) if table == streams.HEATMAP_TABLE else rep.alerts_per_week(db.fraud_alerts)
+        assert Counter(map(tuple, store.read(table, batch.schema).collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_second_stream_into_one_store_loses_nothing(spark, tiny):
+    root = shared_root(spark, "two_streams_test")
+    store = TableStore(spark, root)
+    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
+    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
+    for part, path in enumerate(_landing_files(tiny, "account_transactions", 2)):
+        streams.start_detection_stream(spark, path, store, f"{root}/_checkpoint{part}").awaitTermination()
+    db = open_tables(spark, tiny).distinct()
+    expected = {r.transaction_id for r in det.pending_transactions(db.transactions, db.fraud_alerts).collect()}
+    assert {r.transaction_id for r in streams.stream_alerts(store).collect()} == expected
