@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from fraudlens.llm.common import read_table, shared_root, stored
 from fraudlens.llm.permutation import permuted
@@ -29,9 +30,6 @@ LENGTH = 2048
 SHARD_ROWS = 4096
 # Splits texts before byte pairs are merged, as the vocabulary was made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLANK = r"\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-_KEPT_WORDS = 400_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -40,24 +38,12 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class TokenBytes(dict):
-    """Ids of words as two-byte numbers, remembered. No token spans the blank before a word."""
+def token_encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
+    """A function from a text to its token ids, as two-byte numbers."""
+    import tiktoken
 
-    def __init__(self, ranks: dict[bytes, int]):
-        import tiktoken
-
-        self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        out = np.array(self._encode(word), "<u2").tobytes()
-        if len(word) <= 64:
-            if len(self) >= _KEPT_WORDS:
-                self.clear()
-            self[word] = out
-        return out
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text or "")))
+    vocabulary = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: vocabulary.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes() if text else b""
 
 
 def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGTH) -> DataFrame:
@@ -70,10 +56,10 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = LENG
     stride, end = 2 * length, np.array([END_OF_TEXT], "<u2").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, rest, held = TokenBytes(ranks), b"", []
+        encode, rest, held = token_encoder(ranks), b"", []
         for b in batches:
             for doc_id, text in zip(b["doc_id"].astype("Int64"), b["text"]):
-                rest += words.encode(text) + end
+                rest += encode(text) + end
                 held.append(None if pd.isna(doc_id) else int(doc_id))
                 if len(rest) >= stride:
                     cut = [rest[i : i + stride] for i in range(0, len(rest) - stride + 1, stride)]
@@ -84,7 +70,18 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = LENG
             yield pd.DataFrame({"doc_ids": [held], "n_tokens": [len(rest) // 2], "tokens": [rest + end * (length - len(rest) // 2)]})
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, "doc_ids array<long>, n_tokens int, tokens binary")
-    return stored(packed.withColumn("place", F.monotonically_increasing_id()), "sequences")
+    return stored(packed.withColumn("place", F.monotonically_increasing_id()), "sequences", compression="zstd")
+
+
+@F.pandas_udf(BinaryType())
+def _packed(tokens: pd.Series) -> pd.Series:
+    """Ids repeat so much that packing them halves what is sent between machines."""
+    return tokens.map(zstandard.ZstdCompressor(3).compress)
+
+
+@F.pandas_udf(BinaryType())
+def _unpacked(tokens: pd.Series) -> pd.Series:
+    return tokens.map(zstandard.ZstdDecompressor().decompress)
 
 
 def with_slots(sequences: DataFrame, seed: int) -> DataFrame:
@@ -116,8 +113,8 @@ def write_training_order(docs: DataFrame, path: str, ranks: dict[bytes, int], le
     shard = F.floor(F.col("slot") / shard_rows).cast("int")
     shards = -(-(placed.count()) // shard_rows)
     if shards:
-        ranges = placed.select("slot", "tokens").repartitionById(shards, shard).sortWithinPartitions("slot")
-        ranges.select(F.col("tokens").cast("string").alias("value")).write.option("lineSep", "\n").text(path)
+        ranges = placed.select("slot", _packed("tokens").alias("tokens")).repartitionById(shards, shard).sortWithinPartitions("slot")
+        ranges.select(_unpacked("tokens").cast("string").alias("value")).write.option("lineSep", "\n").text(path)
     offset = (F.col("slot") % shard_rows) * (2 * length + 1)
     return placed.select("slot", shard.alias("shard"), offset.alias("offset"), "n_tokens", F.crc32("tokens").alias("crc32"), "doc_ids")
 
