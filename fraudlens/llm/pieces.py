@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -31,6 +32,18 @@ UNKNOWN = -1e7  # score of a character that is no piece and is written as bytes
 _KEPT_WORDS = 400_000
 
 
+def _tree(pieces: dict[str, tuple[int, float]]) -> dict[str, list]:
+    """Pieces by their characters: for each one the score and id of the piece that ends there, and what may follow."""
+    tree: dict[str, list] = {}
+    for piece, (number, score) in pieces.items():
+        below = tree
+        for char in piece[:-1]:
+            node = below.setdefault(char, [-np.inf, -1, None])
+            node[2] = below = {} if node[2] is None else node[2]
+        below.setdefault(piece[-1], [-np.inf, -1, None])[:2] = score, number
+    return tree
+
+
 class Pieces:
     """A vocabulary: pieces with ids and scores, and 256 byte pieces for everything else.
 
@@ -41,7 +54,7 @@ class Pieces:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
-        self._starts = {p[:n] for p in pieces for n in range(1, len(p))}
+        self._tree = _tree(pieces)
         spans = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         self._words = re.compile(r".+" if spans else rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", re.DOTALL)
         self._known: dict[str, tuple[float, bytes]] = {}  # best score and ids of words seen
@@ -67,25 +80,26 @@ class Pieces:
         return b"".join([(known.get(w) or self._word(w))[1] for w in self._words.findall(marked)])
 
     def _word(self, word: str) -> tuple[float, bytes]:
-        best, back = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
-        pieces, starts, end = self.pieces, self._starts, len(word)
+        end = len(word)
+        best, back, last = [0.0] + [-np.inf] * end, [0] * (end + 1), [-1] * (end + 1)
         for i in range(end):
-            here = best[i]
-            if word[i] not in pieces and here + UNKNOWN > best[i + 1]:
-                best[i + 1], back[i + 1] = here + UNKNOWN, i
-            for j in range(i + 1, end + 1):
-                part = word[i:j]
-                found = pieces.get(part)
-                if found and here + found[1] > best[j]:
-                    best[j], back[j] = here + found[1], i
-                if part not in starts:
-                    break
-        ids: list[int] = []
+            here, j, longer = best[i], i, self._tree
+            while longer and j < end and (node := longer.get(word[j])):
+                score, piece, longer = node
+                j += 1
+                if here + score > best[j]:
+                    best[j], back[j], last[j] = here + score, i, piece
+            if here + UNKNOWN > best[i + 1] and word[i] not in self.pieces:
+                best[i + 1], back[i + 1], last[i + 1] = here + UNKNOWN, i, -1
+        ids = array("i")
         while end:
-            found = pieces.get(word[back[end] : end])
-            ids += [found[0]] if found else [self.byte_ids[b] for b in reversed(word[back[end] : end].encode("utf-8", "replace"))]
-            end = back[end]
-        out = best[-1], np.array(ids[::-1], np.int32).tobytes()
+            start = back[end]
+            if last[end] >= 0:
+                ids.append(last[end])
+            else:
+                ids.extend(self.byte_ids[b] for b in reversed(word[start:end].encode("utf-8", "replace")))
+            end = start
+        out = best[-1], ids[::-1].tobytes()
         if len(word) <= 64:
             if len(self._known) >= _KEPT_WORDS:
                 self._known.clear()
