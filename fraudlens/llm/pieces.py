@@ -29,7 +29,7 @@ SPACE = "▁"  # stands for a blank in pieces
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16  # longer texts are cut into chunks
 UNKNOWN = -1e7  # score of a character that is no piece and is written as bytes
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 250_000
 
 
 def _tree(pieces: dict[str, tuple[int, float]]) -> dict[str, list]:
@@ -57,7 +57,7 @@ class Pieces:
         self._tree = _tree(pieces)
         spans = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         self._words = re.compile(r".+" if spans else rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", re.DOTALL)
-        self._known: dict[str, tuple[float, bytes]] = {}  # best score and ids of words seen
+        self._known: dict[str, bytes] = {}  # ids of words seen
 
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
@@ -77,7 +77,7 @@ class Pieces:
     def encode(self, marked: str) -> bytes:
         """Ids of the best pieces of a marked text, as 32-bit numbers."""
         known = self._known
-        return b"".join([(known.get(w) or self._word(w))[1] for w in self._words.findall(marked)])
+        return b"".join([known.get(w) or self._word(w)[1] for w in self._words.findall(marked)])
 
     def _word(self, word: str) -> tuple[float, bytes]:
         end = len(word)
@@ -103,7 +103,7 @@ class Pieces:
         if len(word) <= 64:
             if len(self._known) >= _KEPT_WORDS:
                 self._known.clear()
-            self._known[word] = out
+            self._known[word] = out[1]
         return out
 
     def _reach(self, text: str, entries: int, border: int) -> np.ndarray:
@@ -130,7 +130,7 @@ class Pieces:
             return self._reach(text, self.longest, border)
         last = max(e for e in ends if e < border)
         head = self._reach(text[:first], self.longest, first)[:, :1]
-        middle = sum((self._known.get(w) or self._word(w))[0] for w in self._words.findall(text[first:last]))
+        middle = sum(self._word(w)[0] for w in self._words.findall(text[first:last]))
         return head + middle + self._reach(text[last:], 1, border - last)
 
     def decoder(self) -> list[bytes]:
