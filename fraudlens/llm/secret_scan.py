@@ -35,13 +35,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
+# A key runs to its END line. Without one it runs over any headers (Proc-Type: ...) and base64 text, which may be
+# indented, quoted or have its line breaks written as \n; a last short piece is part of it if its line has no other words.
+_GAP = r"""(?:\\+[nrt]|[\s"'`,>#|*+\\])"""
+_KEY_TEXT = (
+    r"(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_GAP}*[A-Z][A-Za-z]*-[A-Za-z-]+:[^\n\\]*)*(?:{_GAP}*[A-Za-z0-9+/]{{16,}})*"
+    rf"(?:(?<=[A-Za-z0-9+/]{{16}})\x20[A-Za-z0-9+/]+|(?!\s*\n\s*\n){_GAP}*[A-Za-z0-9+/]+(?==*[^\S\n]*(?:[\n\\\"']|$)))?={{0,2}}"
+)
 # Published formats of common credentials.
 FORMAT_RULES = (
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_KEY_TEXT})"),
     Rule("url_login", r"://[A-Za-z0-9._-]{1,64}:[^\s:/@]{3,256}@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
