@@ -1,7 +1,8 @@
 """Link quoting messages to what they quote, and order conversations by replies.
 
 Lines that begin with ``>`` quote, one level for each mark. Passages of one level
-are normalised and hashed, and joined to the messages that wrote them. A message
+are normalised and hashed, whole and in parts, and joined to the messages that
+wrote them. A message
 replies to the author of what it quotes at the first level; quotes are then
 removed, and each message gets the conversation it belongs to and its depth.
 """
@@ -44,6 +45,12 @@ def passage_hash(passage: str) -> int:
     return xxhash.xxh64_intdigest(" ".join(passage.casefold().split())) - (1 << 63)
 
 
+def part_hashes(passage: str) -> set[int]:
+    """Hashes of a passage as a whole, of its paragraphs (parted by blank lines) and of its lines."""
+    parts = [passage, *re.split(r"\n\s*\n", passage), *passage.split("\n")]
+    return {passage_hash(p) for p in parts if p.strip()}
+
+
 def linked_messages(messages: DataFrame) -> DataFrame:
     """Conversations without quotes, in reply order.
 
@@ -53,9 +60,9 @@ def linked_messages(messages: DataFrame) -> DataFrame:
     conversation) and ``depth``. Sorted by thread, root and turn, every message
     comes after the one it replies to.
 
-    A passage belongs to the first message of its thread that wrote it as a whole
-    or as a paragraph; of several quoted messages the latest is replied to. Quotes
-    of later or unknown messages link nothing. Rows without thread or turn stay,
+    A quote may be a whole message or some of its paragraphs or lines; each of these
+    belongs to the first message of its thread that wrote it, and of several quoted
+    messages the latest is replied to. Quotes of later or unknown messages link nothing. Rows without thread or turn stay,
     unlinked; rows that repeat both count as one message.
     """
 
@@ -66,8 +73,8 @@ def linked_messages(messages: DataFrame) -> DataFrame:
                 passages = quote_levels(text)
                 plain = [p for level, p in passages if level == 0]
                 own.append(None if text is None else "\n".join(plain).strip("\n"))
-                wrote.append(sorted({passage_hash(p) for whole in [*plain, own[-1] or ""] for p in [whole, *whole.split("\n")] if p.strip()}))
-                quoted.append(sorted({passage_hash(p) for level, p in passages if level == 1}))
+                wrote.append(sorted(set().union(*map(part_hashes, [*plain, own[-1] or ""]))))
+                quoted.append(sorted(set().union(*(part_hashes(p) for level, p in passages if level == 1))))
             yield b.assign(text=own, wrote=wrote, quoted=quoted)
 
     kinds = {f.name: f.dataType.simpleString() for f in messages.schema}

@@ -145,3 +145,18 @@ def test_messages_follow_what_they_quote(spark):
     assert found["t", 4] == ("Thanks", 2, 0, 2) and found["t", 5] == ("Hm", None, 5, 0)
     assert found["u", 1] == ("Other thread", None, 1, 0) and found[None, 3] == (None, None, 3, 0)
     assert linked_messages(df).count() == len(rows) and linked_messages(df.limit(0)).isEmpty()
+
+
+# These messages are made up for the tests.
+def test_parts_of_a_message_are_found(spark):
+    mail = "Dear all,\n\nthe first part\nhas two lines\n\nthe second part\nhas two as well\n\nBye"
+    rows = [
+        (0, "Dear all,\n\nsomething else"),
+        (1, mail),
+        (2, "> the first part has\n> two lines\nOne paragraph, wrapped anew"),
+        (3, "> the first part\n> has two lines\n>\n> the second part\n> has two as well\nTwo paragraphs"),
+        (4, "> has two lines\n>\n> the second part\nLines of two paragraphs"),
+        (5, "> Dear all,\n>\n> the first part\nThe latest source counts"),
+    ]
+    df = spark.createDataFrame([("t", turn, "user", text) for turn, text in rows], "thread string, turn int, role string, text string")
+    assert {r["turn"]: r["parent"] for r in linked_messages(df).collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 1}
