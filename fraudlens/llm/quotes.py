@@ -1,10 +1,10 @@
 """Link quoting messages to what they quote, and order conversations by replies.
 
-Lines that begin with ``>`` quote, one level for each mark. Passages of one level
-are normalised and hashed, whole and in parts, and joined to the messages that
-wrote them. A message
-replies to the author of what it quotes at the first level; quotes are then
-removed, and each message gets the conversation it belongs to and its depth.
+Lines that begin with ``>`` quote, one level for each mark. Passages of every
+level are normalised and hashed, whole and in parts, and joined to the messages
+that wrote them. A message replies to the author of what it quotes at the first
+level that has a known one; quotes are then removed, and each message gets the
+conversation it belongs to and its depth.
 """
 
 from __future__ import annotations
@@ -61,8 +61,9 @@ def linked_messages(messages: DataFrame) -> DataFrame:
     comes after the one it replies to.
 
     A quote may be a whole message or some of its paragraphs or lines; each of these
-    belongs to the first message of its thread that wrote it, and of several quoted
-    messages the latest is replied to. Quotes of later or unknown messages link nothing. Rows without thread or turn stay,
+    belongs to the first message of its thread that wrote it. The message replied to is
+    the latest of those quoted at the lowest level at which any is known. Quotes
+    of later or unknown messages link nothing. Rows without thread or turn stay,
     unlinked; rows that repeat both count as one message.
     """
 
@@ -74,17 +75,19 @@ def linked_messages(messages: DataFrame) -> DataFrame:
                 plain = [p for level, p in passages if level == 0]
                 own.append(None if text is None else "\n".join(plain).strip("\n"))
                 wrote.append(sorted(set().union(*map(part_hashes, [*plain, own[-1] or ""]))))
-                quoted.append(sorted(set().union(*(part_hashes(p) for level, p in passages if level == 1))))
+                lowest = {h: level for level, p in sorted(passages, reverse=True) if level for h in part_hashes(p)}
+                quoted.append([{"hash": h, "level": level} for h, level in lowest.items()])
             yield b.assign(text=own, wrote=wrote, quoted=quoted)
 
     kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
     head = f"thread {kinds['thread']}, turn long, role string, text string"
     rows = messages.select("thread", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"))
-    parsed = stored(rows.mapInPandas(parse, f"{head}, wrote array<long>, quoted array<long>"), "messages")
+    parsed = stored(rows.mapInPandas(parse, f"{head}, wrote array<long>, quoted array<struct<hash:long,level:int>>"), "messages")
     named = parsed.where("thread is not null and turn is not null")
     first = named.select("thread", "turn", F.explode("wrote").alias("hash")).groupBy("thread", "hash").agg(F.min("turn").alias("source"))
-    asked = named.select("thread", "turn", F.explode("quoted").alias("hash"))
-    found = asked.join(first, ["thread", "hash"]).where("source < turn").groupBy("thread", "turn").agg(F.max("source").alias("parent"))
+    asked = named.select("thread", "turn", F.inline("quoted"))
+    nearest = F.max(F.struct(-F.col("level"), "source"))["source"]
+    found = asked.join(first, ["thread", "hash"]).where("source < turn").groupBy("thread", "turn").agg(nearest.alias("parent"))
     links = stored(named.select("thread", "turn").distinct().join(found, ["thread", "turn"], "left"), "links")
     return parsed.join(_conversations(links), ["thread", "turn"], "left").select("thread", "turn", "role", "text", "parent", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
 

@@ -160,3 +160,16 @@ def test_parts_of_a_message_are_found(spark):
     ]
     df = spark.createDataFrame([("t", turn, "user", text) for turn, text in rows], "thread string, turn int, role string, text string")
     assert {r["turn"]: r["parent"] for r in linked_messages(df).collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+# These messages are made up for the tests.
+def test_deeper_quotes_link_where_nearer_ones_are_unknown(spark):
+    rows = [
+        (0, "First question"),
+        (1, "Second question"),
+        (2, ">> First question\nOnly a deep quote"),
+        (3, "> never written\n>> Second question\n>>> First question\nThe nearest known one"),
+        (4, "> First question\n>> Second question\nLevel one is known"),
+    ]
+    df = spark.createDataFrame([("t", turn, "user", text) for turn, text in rows], "thread string, turn int, role string, text string")
+    assert {r["turn"]: r["parent"] for r in linked_messages(df).collect()} == {0: None, 1: None, 2: 0, 3: 1, 4: 0}
