@@ -3,8 +3,9 @@
 Each table cuts a few random projections of every vector into slots; the slots of
 all its projections name a bucket. A query visits its own bucket and then those
 next to it, in the order of the estimated chance to hold a near vector: the less
-a projection has to move to reach the other slot, the sooner. Candidates of all
-tables are merged and ranked by exact inner products.
+a projection has to move to reach the other slot, the sooner. It goes on until it
+has met enough vectors, so queries in sparse regions visit more buckets. Candidates
+of all tables are merged and ranked by exact inner products.
 
 Inner products are turned into distances first: vectors get one more component
 that brings all of them to the same length, queries get a zero there.
@@ -44,8 +45,8 @@ class HashTable:
         slots = (projected[:, :, None] >= self.borders.T[None]).sum(axis=2)
         return slots @ SLOTS ** np.arange(slots.shape[1])
 
-    def probes(self, projected: np.ndarray, number: int) -> np.ndarray:
-        """The first ``number`` buckets for each query, likeliest first.
+    def probes(self, projected: np.ndarray) -> np.ndarray:
+        """All buckets for each query, likeliest first.
 
         A bucket's score is the sum over projections of the squared distance to
         its slot; with Gaussian projections it orders buckets by their chance.
@@ -56,19 +57,32 @@ class HashTable:
         cost = (below + above) ** 2
         every = np.array(list(product(range(SLOTS), repeat=projected.shape[1])))[:, ::-1]
         total = sum(cost[:, j, every[:, j]] for j in range(projected.shape[1]))
-        return np.argsort(total, axis=1, kind="stable")[:, :number]
+        return np.argsort(total, axis=1, kind="stable")
 
 
 @dataclass
 class ProbedIndex:
     length: float
     tables: list[HashTable]
-    number: int  # of buckets that a query visits in each table
+    number: int  # of buckets that a query visits in each table, at least
 
     def stretched(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0))
         return np.column_stack([vectors, rest])
 
+    def visited(self, queries: np.ndarray, held: np.ndarray, least: int) -> list[np.ndarray]:
+        """The cells that each query visits: ``number`` buckets of each table, or as many more
+        as it takes until those of one table hold ``least`` vectors.
+
+        ``held`` has the distinct vectors of each cell, table by table. Tables share
+        their vectors, so counts of different tables are not added up.
+        """
+        flat = np.column_stack([queries, np.zeros(len(queries))])
+        per_table = len(held) // len(self.tables)
+        orders = [i * per_table + t.probes(t.project(flat)) for i, t in enumerate(self.tables)]
+        short = np.min([(np.cumsum(held[o], axis=1) < least).sum(axis=1) for o in orders], axis=0)
+        return [np.concatenate([o[row, :n] for o in orders]) for row, n in enumerate(np.maximum(self.number, short + 1))]
+
 
 def fit_index(sample: np.ndarray, length: float, rows: int, neighbours: int, seed: int = 7) -> ProbedIndex:
     """Fit slot borders, and the fewest probes that find ``RECALL`` of the sample's neighbours.
@@ -90,7 +104,7 @@ def fit_index(sample: np.ndarray, length: float, rows: int, neighbours: int, see
     flat = np.column_stack([asked, np.zeros(len(asked))])
     turn = np.full(near.shape, index.number)
     for t in index.tables:
-        order = np.argsort(t.probes(t.project(flat), index.number), axis=1)
+        order = np.argsort(t.probes(t.project(flat)), axis=1)
         turn = np.minimum(turn, np.take_along_axis(order, t.buckets(t.project(data))[near], axis=1))
     index.number = int(min(index.number, np.quantile(turn, RECALL) + 1))
     return index
@@ -100,9 +114,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
     """The ``k`` vectors found with the largest inner product for each query.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
-    inner product; ties go to smaller ids and a query never finds its own id. If
-    there are fewer candidates in the visited buckets, fewer rows come back; with
-    at most ``k`` candidates in all, every bucket is visited. Vectors that are
+    inner product; ties go to smaller ids and a query never finds its own id. Fewer
+    rows come back only if there are fewer candidates in all. Vectors that are
     NULL, zero, not finite or of another length than most take no part; rows that
     repeat an id count once.
     """
@@ -115,8 +128,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = matrix(data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()["vector"])
     index = fit_index(sample, length, rows, k, seed)
-    if rows <= k + 1:
-        index.number = SLOTS ** index.tables[0].directions.shape[1]
     per_table = SLOTS ** index.tables[0].directions.shape[1]
     kind = data.schema["vector"].dataType.simpleString()
 
@@ -128,9 +139,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
                     yield b.assign(cell=i * per_table + t.buckets(t.project(flat)))
 
     placed = stored(data.mapInPandas(place, f"vec_id long, vector {kind}, cell long"), "buckets")
-    counts = np.zeros(TABLES * per_table, np.int64)
-    for r in placed.groupBy("cell").count().collect():  # at most 4096 for each table
-        counts[r["cell"]] = r["count"]
+    counts, distinct = np.zeros((2, TABLES * per_table), np.int64)
+    copies = placed.groupBy("cell", "vec_id").count()
+    for r in copies.groupBy("cell").agg(F.sum("count").alias("rows"), F.count("*").alias("ids")).collect():  # at most 4096 for each table
+        counts[r["cell"]], distinct[r["cell"]] = r["rows"], r["ids"]
     blocks = Blocks(counts)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,13 +151,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if not len(b):
-                continue
-            flat = np.column_stack([matrix(b["vector"]), np.zeros(len(b))])
-            visited = np.hstack([i * per_table + t.probes(t.project(flat), index.number) for i, t in enumerate(index.tables)])
             for start in range(0, len(b), 512):
-                out = []
-                for (own, vector), cells in zip(b[["vec_id", "vector"]].iloc[start : start + 512].itertuples(index=False), visited[start : start + 512]):
+                out, part = [], b[["vec_id", "vector"]].iloc[start : start + 512]
+                # One more than asked for, as a query may meet itself.
+                for (own, vector), cells in zip(part.itertuples(index=False), index.visited(matrix(part["vector"]), distinct, k + 1)):
                     filled = np.sort(cells[counts[cells] > 0])
                     for block in blocks.of_cells(filled):
                         here = filled[(blocks.first[filled] <= block) & (block < blocks.first[filled] + blocks.parts[filled])]

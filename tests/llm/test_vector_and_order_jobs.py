@@ -65,6 +65,15 @@ def test_probed_search_finds_most_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors, 5).isEmpty()
 
 
+def test_probed_search_fills_every_rank_in_sparse_regions(spark):
+    rng = np.random.default_rng(4)
+    clusters = np.repeat(rng.normal(0, 1, (8, 8)), 375, axis=0) + rng.normal(0, 1e-4, (3000, 8))
+    rows = np.vstack([clusters, rng.normal(0, 1, (40, 8))])
+    vectors = vector_table(spark, rows / np.linalg.norm(rows, axis=1)[:, None])
+    found = found_by(neighbours.nearest_neighbours(vectors, vectors.where("vec_id >= 3000 or vec_id % 100 = 0"), 20))
+    assert len(found) == 70 and {len(f) for f in found.values()} == {20}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000, 4097])
 def test_keyed_permutation_uses_every_place_once(size):
     places = permuted(np.arange(size), size, 5, 1)
