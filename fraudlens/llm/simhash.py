@@ -102,14 +102,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """Drop every document that has a near copy with a smaller ``doc_id``.
 
-    Repeated rows of one id stay once. Rows without an id cannot be told apart
-    and all stay.
+    Different texts that share an id are documents of their own; repeated rows and
+    near copies under one id stay once. Rows without an id cannot be told apart and
+    all stay.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     row = next(f"_row{i}" for i in range(len(docs.columns) + 1) if f"_row{i}" not in docs.columns)
+    rows = docs.withColumn(row, F.xxhash64("text"))
+    named = rows.where("doc_id is not null").select(F.struct("doc_id", row).alias("doc_id"), "text")
+    copies = near_duplicate_groups(named).where("doc_id <> component_id").select("doc_id.*").distinct()
+    rest = rows.join(copies, ["doc_id", row], "left_anti").select(*rows.columns)
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.col(row))
     return rest.withColumn(row, nameless).dropDuplicates(["doc_id", row]).drop(row)
 
 
