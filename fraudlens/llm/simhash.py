@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints and an index of their neighbours.
 
 A fingerprint has 64 bits; documents whose fingerprints differ in few bits are
 linked, and linked documents form one group. Fingerprints are looked up in an
@@ -6,8 +6,9 @@ index rather than compared with each other: within each 16-bit segment every
 value at most one bit away is enumerated, and two fingerprints meet under a key
 exactly if they differ in at most two bits. The key keeps the other three
 segments as they are, so a key has at most 65 fingerprints however many near
-copies a document has. (Keys of one segment alone would gather every near copy
-of a popular document and compare all their pairs.)
+copies a document has. This takes the place of multi-index hashing, which has a
+table for each segment: keys of one segment alone would gather every near copy of
+a popular document and compare all their pairs.
 """
 
 from __future__ import annotations
