@@ -10,74 +10,30 @@ persist tables need ``spark.checkpoint.dir`` to name a shared folder.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import detection, graph, loading, quality, reports, synthetic
+from fraudlens.plans import behaviour, customers, daily, detection, graph, loading, quality, reports, synthetic
 from fraudlens.session import build_session
 from fraudlens.streaming import jobs as streams
 
-# Every folder-level job by name.
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "flag_on_ingest": detection.flag_on_ingest,
-    "mark_flagged": detection.mark_flagged,
-    "pending_transactions": detection.pending_transactions,
-    "run_detection": detection.run_detection,
-    "run_detection_as_written": detection.run_detection_as_written,
-    "detect_and_list_alerts": detection.detect_and_list_alerts,
-    "severity_smoke_test": detection.severity_smoke_test,
-    "flagged_transactions_summary": reports.flagged_transactions_summary,
-    "alerts_per_week": reports.alerts_per_week,
-    "alerts_per_week_monday": reports.alerts_per_week_monday,
-    "risk_score_buckets": reports.risk_score_buckets,
-    "suspicious_activity_heatmap": reports.suspicious_activity_heatmap,
-    "alert_details": reports.alert_details,
-    "heatmap_after_detection": reports.heatmap_after_detection,
-    "flagged_summary_after_detection": reports.flagged_summary_after_detection,
-    "weekly_alerts_after_detection": reports.weekly_alerts_after_detection,
-    "register_report_views": reports.register_report_views,
-    "alert_customer_exposure": reports.alert_customer_exposure,
-    "customer_nodes": graph.customer_nodes,
-    "device_nodes": graph.device_nodes,
-    "uses_edges": graph.uses_edges,
-    "transaction_nodes": graph.transaction_nodes,
-    "used_in_edges": graph.used_in_edges,
-    "alert_nodes": graph.alert_nodes,
-    "triggered_edges": graph.triggered_edges,
-    "alert_paths": graph.alert_paths,
-    "alert_facts": graph.alert_facts,
-    "most_flagged_customers": graph.most_flagged_customers,
-    "alert_distribution": graph.alert_distribution,
-    "severity_counts": graph.severity_counts,
-    "daily_alert_trend": graph.daily_alert_trend,
-    "merchant_location_pivot": graph.merchant_location_pivot,
-    "shared_device_alerts": graph.shared_device_alerts,
-    "most_flagged_after_detection": graph.most_flagged_after_detection,
-    "rebuild_fraud_graph": graph.rebuild_fraud_graph,
-    "apply_defaults": loading.apply_defaults_to_signups,
-    "load_fraud_tables": loading.load_fraud_tables,
-    "ingest_transactions": loading.ingest_transactions,
-    "upsert_customer_signups": loading.upsert_customer_signups,
-    "strict_load_with_quarantine": loading.strict_load_with_quarantine,
-    "check_not_null": quality.check_not_null,
-    "check_unique": quality.check_unique,
-    "check_foreign_keys": quality.check_foreign_keys,
-    "check_device_ownership": quality.check_device_ownership,
-    "check_domains": quality.check_domains,
-    "validate_fraud_tables": quality.validate_fraud_tables,
-    "pseudonymize_customers": synthetic.pseudonymize_customers,
-    "provision_accounts": synthetic.provision_accounts,
-    "assign_devices": synthetic.assign_devices,
-    "draw_accounts": synthetic.draw_accounts,
-    "draw_device_per_customer": synthetic.draw_device_per_customer,
-    "generate_transactions": synthetic.generate_transactions,
-    "assign_identities": synthetic.assign_identities,
-    "inject_probe_transactions": synthetic.inject_probe_transactions,
-    "detect_alerts_stream": streams.detect_alerts_stream,
-    "suspicious_heatmap_stream": streams.suspicious_heatmap_stream,
-    "alerts_per_week_stream": streams.alerts_per_week_stream,
-}
+
+def _jobs(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The modules' public functions that take a session and a landing folder, by name."""
+    found = {}
+    for module in modules:
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            takes = list(inspect.signature(job).parameters)[:2]
+            result = inspect.signature(job).return_annotation
+            if job.__module__ == module.__name__ and takes == ["spark", "folder"] and result == "DataFrame" and not name.startswith(("_", "read_")):
+                found[name] = job
+    return found
+
+
+JOBS = _jobs(behaviour, customers, daily, detection, graph, loading, quality, reports, synthetic, streams)
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:

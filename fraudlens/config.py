@@ -22,6 +22,9 @@ class DetectionRules:
     ingest_reason: str = "High amount"
     # Reason written when a detection run flags a pending transaction.
     detection_reason: str = "Flagged due to high transaction amount"
+    # Description and reason for transactions at two locations within an hour.
+    elsewhere: str = "Location mismatch"
+    large_elsewhere: str = "High amount + flagged location"
 
 
 DEFAULT_RULES = DetectionRules()

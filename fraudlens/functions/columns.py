@@ -53,6 +53,13 @@ def week_of_year(ts: Column, first_day: str = "sunday") -> Column:
     return (F.floor((F.dayofyear(ts) + d - F.lit(1)) / F.lit(7)) + F.lit(1)).cast("int")
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, whatever the session's zone."""
+    day = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return (day * 86_400 + seconds) * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def email_key(email: Column) -> Column:
     """Normalised e-mail: lower case with trailing blanks removed."""
     return F.lower(F.rtrim(email))

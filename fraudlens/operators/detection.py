@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_RULES, DetectionRules
 from fraudlens.functions.columns import above, alert_description, severity_tier, stable_uuid
+from fraudlens.operators.behaviour import location_mismatches
 from fraudlens.schema import FRAUD_ALERTS, TRANSACTIONS
 
 # Alert ids are derived from the transaction id under this namespace, so a
@@ -52,12 +53,13 @@ def pending_transactions(
 
 
 def generate_alerts(
-    pending: DataFrame, run_ts: dt.datetime, rules: DetectionRules = DEFAULT_RULES
+    pending: DataFrame, run_ts: dt.datetime, rules: DetectionRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One alert per pending transaction: tier, description and run time.
 
     ``alert_id`` is a UUID-shaped hash of the transaction id, so it is unique
-    per transaction and the same on every retry.
+    per transaction and the same on every retry. Columns of the transaction
+    named in ``keep`` follow the alert's own.
     """
     return pending.select(
         stable_uuid(ALERT_ID_NAMESPACE, "id", F.col("transaction_id")).alias("alert_id"),
@@ -65,6 +67,27 @@ def generate_alerts(
         severity_tier(F.col("amount"), rules).alias("severity"),
         alert_description(F.col("amount")).alias("description"),
         F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
+        *keep,
+    )
+
+
+def location_alerts(tx: DataFrame, alerts: DataFrame, run_ts: dt.datetime, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:
+    """One alert for each transaction made within an hour of another one elsewhere.
+
+    Large ones are Critical, others Moderate, each with its own description. A
+    transaction that has an alert with either description gets no other one;
+    alerts for other causes don't matter. The event time follows the alert's columns.
+    """
+    causes = [rules.large_elsewhere, rules.elsewhere]
+    known = alerts.where(F.col("description").isin(causes)).select("transaction_id")
+    large = above(F.col("amount"), rules.threshold)
+    return location_mismatches(tx).join(known, "transaction_id", "left_anti").select(
+        stable_uuid(ALERT_ID_NAMESPACE, "location", F.col("transaction_id")).alias("alert_id"),
+        "transaction_id",
+        F.when(large, F.lit("Critical")).otherwise(F.lit("Moderate")).alias("severity"),
+        F.when(large, F.lit(rules.large_elsewhere)).otherwise(F.lit(rules.elsewhere)).alias("description"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
+        "timestamp",
     )
 
 

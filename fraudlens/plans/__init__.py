@@ -1,6 +1,5 @@
 """Runnable jobs: each reads a landing folder and returns its result DataFrame.
 
-Jobs that write (loads, detection runs, the graph rebuild) persist into a
-fresh :class:`~fraudlens.sources.store.TableStore` under the session's
-``spark.checkpoint.dir`` and return what they read back.
+Jobs that write (loads, detection runs, merges, the graph rebuild) keep their
+tables in a namespace of Spark's catalog, ``fraud`` unless told otherwise.
 """

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_RULES, DetectionRules
@@ -21,52 +21,60 @@ from fraudlens.operators import detection as det
 from fraudlens.operators.reports import alert_details
 from fraudlens.operators.synthetic import assign_identities, inject_probe_transactions
 from fraudlens.plans.defaults import RUN_TS, SEED
-from fraudlens.plans.loading import loaded_store, merge_transactions, store_tables
+from fraudlens.plans.loading import loaded, merge_transactions
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, uniform, uuid_of
-from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP, TRANSACTIONS
+from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, month_of
 from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
-from fraudlens.sources.store import TableStore, month_of
+from fraudlens.sources.shared import stored
 
 
 # The tables a detection run reads and writes.
 DETECTION_TABLES = ("transactions", "fraud_alerts")
 
 
-def run_detection_job(
-    store: TableStore,
-    run_ts: dt.datetime,
-    mode: str = "intended",
-    rules: DetectionRules = DEFAULT_RULES,
-) -> DataFrame:
-    """One persisted detection run over a store; returns the alerts it added.
+def record_alerts(ns: Namespace, alerts: DataFrame, reason: Column | None) -> DataFrame:
+    """Persist new alerts and flag their transactions with ``reason`` (None: leave them as they are).
 
-    ``tx`` and ``alerts`` are read from the commit folders current at the
-    start; the run's own writes go to new folders, so every later step of
-    the run still sees the tables as they were before it.
+    ``alerts`` has the alert columns and the event time of the transaction, which
+    tells the months to rewrite. Transactions come first. They don't decide
+    which alerts are missing, so a run that stopped in between raises the same
+    alerts when it is run again. Returns the alerts.
     """
+    new = stored(alerts.withColumn("month", month_of(F.col("timestamp"))), "new-alerts")
+    # One value per calendar month, however many alerts there are.
+    months = [r[0] for r in new.select("month").distinct().collect()]
+    rows = new.select(*FRAUD_ALERTS.columns)
+    if not months:
+        return rows
+    if reason is not None:
+        marks = new.select("transaction_id", reason.alias("new_reason"))
+        tx = ns.read("transactions", months).join(marks, "transaction_id", "left")
+        flagged = F.when(F.col("new_reason").isNotNull(), True).otherwise(F.col("is_flagged"))
+        tx = tx.withColumns({"is_flagged": flagged, "reason": F.coalesce("new_reason", "reason")})
+        ns.replace_months("transactions", tx)
+    ns.append("fraud_alerts", rows)
+    return rows
+
+
+def run_detection_job(
+    ns: Namespace, run_ts: dt.datetime, mode: str = "intended", rules: DetectionRules = DEFAULT_RULES
+) -> DataFrame:
+    """One persisted detection run over the tables of a namespace; returns the alerts it added."""
     if mode not in ("intended", "as_written"):
         raise ValueError(f"unknown detection mode {mode!r}")
-    tx = store.read("transactions")
-    alerts = store.read("fraud_alerts")
-    pending = det.pending_transactions(tx, alerts, rules)
-    # The months holding pending transactions: the only ones a run changes.
-    # There is one per calendar month the data spans, however large it is,
-    # so the list is small enough to bring to the driver.
-    months = [r[0] for r in pending.select(month_of(F.col("timestamp"))).distinct().collect()]
-    if not months:
-        return store.spark.createDataFrame([], FRAUD_ALERTS.schema)
-    new_alerts = det.generate_alerts(pending, run_ts, rules).select(*FRAUD_ALERTS.columns)
-    if mode == "intended":
-        if store.is_monthly("transactions"):
-            affected = store.read("transactions", months=months)
-            store.replace_months("transactions", det.mark_flagged(affected, alerts, rules))
-        else:
-            store.replace("transactions", det.mark_flagged(tx, alerts, rules))
-    path = store.append("fraud_alerts", new_alerts)
-    return store.read_commit(path, "fraud_alerts")
-
-
-def distinct_tx(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    pending = det.pending_transactions(ns.read("transactions"), ns.read("fraud_alerts"), rules)
+    alerts = det.generate_alerts(pending, run_ts, rules, keep=("timestamp",))
+    return record_alerts(ns, alerts, F.lit(rules.detection_reason) if mode == "intended" else None)
+
+
+def run_location_job(ns: Namespace, run_ts: dt.datetime, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:
+    """Raise the missing alerts for location mismatches; returns the alerts added."""
+    alerts = det.location_alerts(ns.read("transactions"), ns.read("fraud_alerts"), run_ts, rules)
+    return record_alerts(ns, alerts, F.col("description"))
+
+
+def _distinct_tx(spark: SparkSession, folder: str, where=None) -> DataFrame:
     """Transactions of a landing folder, one row per id.
 
     A row-local ``where`` is applied before the de-duplication shuffle, which
@@ -83,60 +91,59 @@ def distinct_tx(spark: SparkSession, folder: str, where=None) -> DataFrame:
 
 def flag_on_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival flags from the amount rule, over each distinct transaction."""
-    return det.flag_on_ingest(distinct_tx(spark, folder))
+    return det.flag_on_ingest(_distinct_tx(spark, folder))
 
 
 def pending_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct transactions above the threshold that have no alert."""
     large = above(F.col("amount"), DEFAULT_RULES.threshold)
-    return det.pending_transactions(distinct_tx(spark, folder, large), read_raw(spark, folder, "fraud_alerts"))
+    return det.pending_transactions(_distinct_tx(spark, folder, large), read_raw(spark, folder, "fraud_alerts"))
 
 
-def mark_flagged(spark: SparkSession, folder: str) -> DataFrame:
+def mark_flagged(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Load the tables, rewrite the transactions with pending rows flagged, return what is stored."""
-    store = loaded_store(spark, folder, "mark_flagged", DETECTION_TABLES)
-    marked = det.mark_flagged(store.read("transactions"), store.read("fraud_alerts"), DEFAULT_RULES)
-    store.replace("transactions", marked)
-    return store.read("transactions")
+    ns = loaded(spark, folder, namespace, DETECTION_TABLES)
+    ns.replace("transactions", det.mark_flagged(ns.read("transactions"), ns.read("fraud_alerts"), DEFAULT_RULES))
+    return ns.read("transactions")
 
 
-def run_detection(spark: SparkSession, folder: str) -> DataFrame:
+def run_detection(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Load the tables, run persisted detection, return the new alerts."""
-    store = loaded_store(spark, folder, "run_detection", DETECTION_TABLES)
-    return run_detection_job(store, RUN_TS, "intended")
+    return run_detection_job(loaded(spark, folder, namespace, DETECTION_TABLES), RUN_TS, "intended")
 
 
-def run_detection_as_written(spark: SparkSession, folder: str) -> DataFrame:
+def run_detection_as_written(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Detection that leaves transactions unchanged; returns the new alerts."""
-    store = loaded_store(spark, folder, "run_detection_as_written", DETECTION_TABLES)
-    return run_detection_job(store, RUN_TS, "as_written")
+    return run_detection_job(loaded(spark, folder, namespace, DETECTION_TABLES), RUN_TS, "as_written")
 
 
-def detect_and_list_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def raise_location_alerts(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Load the tables, alert transactions within an hour of another one elsewhere, return the new alerts."""
+    return run_location_job(loaded(spark, folder, namespace, DETECTION_TABLES), RUN_TS)
+
+
+def detect_and_list_alerts(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Run detection, then list every alert with transaction and customer, newest first."""
-    store = loaded_store(spark, folder, "detect_and_list_alerts", (*DETECTION_TABLES, "customers"))
-    run_detection_job(store, RUN_TS, "intended")
-    db = store_tables(store)
-    return alert_details(db.fraud_alerts, db.transactions, db.customers)
+    ns = loaded(spark, folder, namespace, (*DETECTION_TABLES, "customers"))
+    run_detection_job(ns, RUN_TS, "intended")
+    return alert_details(*[ns.read(t) for t in ("fraud_alerts", "transactions", "customers")])
 
 
-def severity_smoke_test(spark: SparkSession, folder: str) -> DataFrame:
+def severity_smoke_test(spark: SparkSession, folder: str, namespace: str = "fraud_smoke_test") -> DataFrame:
     """Rename customers from the lookup, add three probes, detect, list alerts.
 
-    The probes are merged by id, so rerunning the test adds no second copy.
+    The probes are merged by id, so rerunning the test adds no second copy. The
+    test has a namespace of its own, so it never touches live tables.
     """
-    store = loaded_store(
-        spark, folder, "severity_smoke_test", (*DETECTION_TABLES, "customers", "accounts", "customer_devices")
-    )
+    ns = loaded(spark, folder, namespace, (*DETECTION_TABLES, "customers", "accounts", "customer_devices"))
     lookup = read_table(spark, table_path(folder, IDENTITY_LOOKUP.name), IDENTITY_LOOKUP)
-    store.replace("customers", assign_identities(store.read("customers"), lookup, SEED))
+    ns.replace("customers", assign_identities(ns.read("customers"), lookup, SEED))
     probes = inject_probe_transactions(
-        store.read("accounts"), store.read("customer_devices"), SEED, RUN_TS
+        ns.read("accounts"), ns.read("customer_devices"), SEED, RUN_TS
     ).withColumn("_order", F.lit(0))
-    merge_transactions(store, probes, ["_order"])
-    run_detection_job(store, RUN_TS, "intended")
-    db = store_tables(store)
-    return alert_details(db.fraud_alerts, db.transactions, db.customers)
+    merge_transactions(ns, probes, ["_order"])
+    run_detection_job(ns, RUN_TS, "intended")
+    return alert_details(*[ns.read(t) for t in ("fraud_alerts", "transactions", "customers")])
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------
@@ -160,6 +167,23 @@ NEW_ALERTS_SQL = f"""
 WITH {DISTINCT_TABLES}, {PENDING_AND_NEW_ALERTS}
 SELECT * FROM new_alerts"""
 
+# A transaction with another one by its customer elsewhere, at most an hour earlier.
+LOCATION_ALERTS_SQL = """
+WITH tx AS (SELECT DISTINCT * FROM account_transactions),
+placed AS (SELECT * FROM tx WHERE customer_id IS NOT NULL AND location <> 'ONLINE'),
+moved AS (
+  SELECT * FROM placed t WHERE EXISTS (
+    SELECT 1 FROM placed e
+    WHERE e.customer_id = t.customer_id AND e.location <> t.location
+      AND e."timestamp" BETWEEN t."timestamp" - INTERVAL 1 HOUR AND t."timestamp"))
+SELECT transaction_id, CASE WHEN amount > 4000 THEN 'Critical' ELSE 'Moderate' END AS severity,
+       CASE WHEN amount > 4000 THEN 'High amount + flagged location' ELSE 'Location mismatch' END AS description,
+       TIMESTAMP '2026-01-05 02:00:00' AS created_at
+FROM moved
+WHERE transaction_id NOT IN (
+  SELECT transaction_id FROM fraud_alerts
+  WHERE transaction_id IS NOT NULL AND description IN ('High amount + flagged location', 'Location mismatch'))"""
+
 _LISTING = """
 SELECT a.alert_id, a.transaction_id, a.severity, a.description, a.created_at,
        c.customer_id, c.name AS customer_name, c.email AS customer_email, t.amount, t."timestamp"

@@ -11,8 +11,8 @@ from fraudlens.operators import detection as det
 from fraudlens.operators import graph as gr
 from fraudlens.plans.defaults import RUN_TS, TOP_K
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, GRAPH, PENDING_AND_NEW_ALERTS
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from fraudlens.sources.raw import FraudTables, open_tables
-from fraudlens.sources.store import TableStore, shared_root
 
 GRAPH_TABLES = {
     "Customer": "graph_customer",
@@ -29,30 +29,23 @@ def graph_of(db: FraudTables) -> gr.FraudGraph:
     return gr.build_graph(db.customers, db.devices, db.customer_devices, db.transactions, db.fraud_alerts)
 
 
-def rebuild_graph(store: TableStore, g: gr.FraudGraph) -> DataFrame:
-    """Replace the stored graph: one new snapshot per node and edge table.
+def rebuild_graph(ns: Namespace, g: gr.FraudGraph) -> DataFrame:
+    """Replace the stored graph, one catalog table for each kind of node and edge.
 
-    A snapshot supersedes the earlier graph, so rebuilding twice gives the
-    same graph, never a doubled one. Returns ``(element, row_count)``.
+    Rebuilding twice gives the same graph, never a doubled one. Returns
+    ``(element, row_count)``.
     """
     counts = []
     for label, df in g.elements():
         table = GRAPH_TABLES[label]
-        store.replace(table, df)
-        counts.append(
-            store.read(table, df.schema)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(label).alias("element"), "row_count")
-        )
+        ns.replace(table, df)
+        counts.append(ns.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("element"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
 
-def read_graph(store: TableStore, schemas: gr.FraudGraph) -> gr.FraudGraph:
-    """The stored graph, read with the schemas of ``schemas``' frames."""
-    frames = {}
-    for (label, df), field in zip(schemas.elements(), gr.FraudGraph.__dataclass_fields__, strict=False):
-        frames[field] = store.read(GRAPH_TABLES[label], df.schema)
-    return gr.FraudGraph(**frames)
+def read_graph(ns: Namespace) -> gr.FraudGraph:
+    """The stored graph."""
+    return gr.FraudGraph(*[ns.read(table) for table in GRAPH_TABLES.values()])
 
 
 def _graph(spark: SparkSession, folder: str) -> gr.FraudGraph:
@@ -135,10 +128,9 @@ def most_flagged_after_detection(spark: SparkSession, folder: str) -> DataFrame:
     return gr.most_flagged_customers(graph_of(db), TOP_K)
 
 
-def rebuild_fraud_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the seven graph tables to a fresh store; count what was written."""
-    store = TableStore(spark, shared_root(spark, "rebuild_fraud_graph"))
-    return rebuild_graph(store, _graph(spark, folder))
+def rebuild_fraud_graph(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Replace the seven graph tables of the catalog; count what was written."""
+    return rebuild_graph(Namespace(spark, namespace), _graph(spark, folder))
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

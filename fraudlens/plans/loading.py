@@ -6,115 +6,67 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraudlens.functions.columns import email_key
 from fraudlens.operators.quality import apply_defaults, quarantine, without_quarantined
-from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, SPECS, TRANSACTIONS
+from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, TRANSACTIONS
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, month_of
 from fraudlens.sources.raw import (
     FraudTables,
     distinct_rows,
-    distinct_rows_by_month,
     open_tables,
-    read_raw,
     read_table,
     table_path,
 )
-from fraudlens.sources.store import TableStore, month_of, shared_root
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_key", T.StringType()),
-        T.StructField("rules", T.ArrayType(T.StringType())),
-    ]
-)
+from fraudlens.sources.shared import stored
 
 
-def create_tables(store: TableStore) -> list[str]:
+def create_tables(ns: Namespace) -> None:
     """Create each of the six tables, empty and typed, unless it exists."""
-    made = []
     for spec in CORE_TABLES:
-        if not store.exists(spec.name):
-            store.replace(spec.name, store.spark.createDataFrame([], spec.schema))
-            made.append(spec.name)
-    return made
+        ns.create(spec.name)
+
+
+def write_tables(ns: Namespace, raw: FraudTables, tables: tuple[str, ...] | None = None) -> None:
+    """Replace each raw table (or each of ``tables``), each exact row once."""
+    for name, df in raw.items():
+        if tables is None or name in tables:
+            ns.replace(name, distinct_rows(df, name))
 
 
-def load_tables(store: TableStore, raw: FraudTables) -> DataFrame:
-    """Load the raw tables as new snapshots, each exact row once.
+def load_tables(ns: Namespace, raw: FraudTables) -> DataFrame:
+    """Load the raw tables, each exact row once.
 
-    Rows are not trimmed, re-cased or checked (checks are separate jobs).
-    Each table is one snapshot commit, so a rerun replaces rather than
-    doubles, and a load stopped midway leaves the previous version current.
+    Rows are not trimmed, re-cased or checked (checks are separate jobs). A
+    rerun replaces rather than doubles, and until a table's new rows are
+    complete its old ones stay current.
     Returns ``(table_name, rows_read, rows_loaded)``.
     """
-    write_tables(store, raw)
+    write_tables(ns, raw)
     parts = []
     for name, df in raw.items():
         read = df.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
-        loaded = (
-            store.read(name)
-            .agg(F.count(F.lit(1)).alias("rows_loaded"))
-            .withColumn("table_name", F.lit(name))
-        )
+        loaded = ns.read(name).agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(name))
         parts.append(read.join(loaded, "table_name"))
     return reduce(DataFrame.unionByName, parts).select("table_name", "rows_read", "rows_loaded")
 
 
-def register_tables(store: TableStore) -> None:
-    """Make the six stored tables known to the session's catalog under their names.
-
-    Each becomes an external table over its last snapshot, with the declared
-    types, so ``SELECT ... FROM transactions`` works and rows inserted later show.
-    A table that is registered already is pointed at the new snapshot; its old
-    files stay.
-    """
-    spark = store.spark
-    for spec in CORE_TABLES:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema)
-        if spark.catalog.tableExists(spec.name):
-            if spark.catalog.getTable(spec.name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{spec.name} is another table or view, which is not replaced")
-            spark.sql(f"DROP TABLE {spec.name}")
-        spark.sql(f"CREATE TABLE {spec.name} ({columns}) USING parquet LOCATION '{store.paths(spec.name)[-1]}'")
-
-
-def load_catalog_tables(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Load a landing folder into catalog tables; returns the row counts of :func:`load_tables`."""
-    store = TableStore(spark, shared_root(spark, job), monthly={})
-    counts = load_tables(store, open_tables(spark, folder))
-    register_tables(store)
-    return counts
-
-
-def store_tables(store: TableStore) -> FraudTables:
-    """The current six tables of a store."""
-    return FraudTables(**{s.name: store.read(s.name) for s in CORE_TABLES})
-
-
-def write_tables(store: TableStore, raw: FraudTables, tables: tuple[str, ...] | None = None) -> None:
-    """Write each raw table (or each of ``tables``) as a new snapshot, each exact row once."""
-    for name, df in raw.items():
-        if tables is not None and name not in tables:
-            continue
-        if store.is_monthly(name):
-            store.replace(name, distinct_rows_by_month(df, name, store.monthly[name]))
-        else:
-            store.replace(name, distinct_rows(df, name))
+def catalog_tables(ns: Namespace) -> FraudTables:
+    """The current six tables of a namespace."""
+    return FraudTables(**{s.name: ns.read(s.name) for s in CORE_TABLES})
 
 
-def loaded_store(
-    spark: SparkSession, folder: str, job: str, tables: tuple[str, ...] | None = None
-) -> TableStore:
-    """A fresh store under the shared folder, loaded from a landing folder.
+def loaded(
+    spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE, tables: tuple[str, ...] | None = None
+) -> Namespace:
+    """The namespace after loading a landing folder into it.
 
     Only ``tables`` (default: all six) are loaded, so a job pays for the
-    tables it reads and no others; a table not loaded reads as empty.
+    tables it reads and no others.
     """
-    store = TableStore(spark, shared_root(spark, job))
-    write_tables(store, open_tables(spark, folder), tables)
-    return store
+    ns = Namespace(spark, namespace)
+    write_tables(ns, open_tables(spark, folder), tables)
+    return ns
 
 
 def first_arrivals(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -131,29 +83,24 @@ def first_arrivals(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
     )
 
 
-def merge_transactions(store: TableStore, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Insert-only merge of a landing batch into ``transactions``.
+def merge_transactions(ns: Namespace, batch: DataFrame, order: list[str]) -> DataFrame:
+    """Insert-only merge of a landing batch into ``transactions``; returns the rows inserted.
 
     Each id is inserted once: the first arrival wins within the batch, and an
     id already in the target is skipped. Values are stored as delivered.
-    Merging the same batch again adds nothing; a merge that stopped before
-    its commit leaves the target as it was.
+    Merging the same batch again, or after a stop, adds only what is missing.
 
     Deliveries of one id are copies of one row, and no job changes a stored
     event time, so a stored copy lies in the same month as the arriving one:
     only the months the batch touches (one per calendar month, so few) are
     read from the target, not its whole history.
     """
-    if store.is_monthly("transactions"):
-        months = [r[0] for r in batch.select(month_of(F.col("timestamp"))).distinct().collect()]
-        target_ids = store.read("transactions", months=months).select("transaction_id")
-    else:
-        target_ids = store.read("transactions").select("transaction_id")
-    new = first_arrivals(batch, "transaction_id", order).join(
-        target_ids, "transaction_id", "left_anti"
-    ).select(*TRANSACTIONS.columns)
-    store.append("transactions", new)
-    return store.read("transactions")
+    months = [r[0] for r in batch.select(month_of(F.col("timestamp"))).distinct().collect()]
+    known = ns.read("transactions", months).select("transaction_id")
+    new = first_arrivals(batch, "transaction_id", order).join(known, "transaction_id", "left_anti")
+    new = stored(new.select(*TRANSACTIONS.columns), "merged-transactions")
+    ns.append("transactions", new)
+    return new
 
 
 def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -172,7 +119,7 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def upsert_signups(store: TableStore, signups: DataFrame) -> DataFrame:
+def upsert_signups(ns: Namespace, signups: DataFrame) -> DataFrame:
     """Insert sign-ups with a new e-mail into ``customers``; quarantine NULL e-mails.
 
     The e-mail key is lower case without trailing blanks (leading blanks
@@ -181,20 +128,20 @@ def upsert_signups(store: TableStore, signups: DataFrame) -> DataFrame:
     inserted row gets the default risk score. Running again inserts nothing,
     because the inserted e-mails then exist.
     """
-    store.replace("signup_quarantine", signups.where(F.col("email").isNull()))
+    ns.replace("signup_quarantine", signups.where(F.col("email").isNull()))
     keyed = signups.where(F.col("email").isNotNull()).withColumn("_k", email_key(F.col("email")))
     first = keyed.groupBy("_k").agg(
         F.min(F.struct("signed_up_at", "signup_id", "customer_id", "name", "email", "join_date")).alias("_s")
     )
     existing = (
-        store.read("customers").where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("_k"))
+        ns.read("customers").where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("_k"))
     )
     new = first.join(existing, "_k", "left_anti").select("_s.*")
-    store.append("customers", apply_defaults(new, "customers"))
-    return store.read("customers")
+    ns.append("customers", apply_defaults(new, "customers"))
+    return ns.read("customers")
 
 
-def strict_load(store: TableStore, raw: FraudTables, strict: bool = True) -> DataFrame:
+def strict_load(ns: Namespace, raw: FraudTables, strict: bool = True) -> DataFrame:
     """Load only rows that break no rule; set the others aside.
 
     Exact repeats load once and are no violation. The quarantine is written
@@ -202,75 +149,51 @@ def strict_load(store: TableStore, raw: FraudTables, strict: bool = True) -> Dat
     loaded. Otherwise the clean rows of the six tables are loaded. Returns
     the quarantine ``(table_name, row_key, rules)``.
     """
-    # Stage each distinct table once; every rule then reads the staged copy.
-    staged = {}
-    for name, df in raw.items():
-        store.replace(f"staged_{name}", distinct_rows(df, name))
-        staged[name] = store.read(f"staged_{name}", SPECS[name].schema)
-    db = FraudTables(**staged)
+    # Each distinct table is written once; every rule then reads that copy.
+    db = FraudTables(**{name: stored(distinct_rows(df, name), "staged", name) for name, df in raw.items()})
     _, report = quarantine(db)
-    store.replace("quarantine", report)
-    result = store.read("quarantine", QUARANTINE_SCHEMA)
+    ns.replace("quarantine", report)
+    result = ns.read("quarantine")
     if strict and not result.isEmpty():
         raise ValueError("strict load: rows broke integrity rules; see the quarantine table")
     for name, df in without_quarantined(db, result).items():
-        store.replace(name, df)
+        ns.replace(name, df)
     return result
 
 
 # -- folder-level jobs --------------------------------------------------------
 
 
-def load_fraud_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the six raw tables into catalog tables; report rows read and loaded."""
-    return load_catalog_tables(spark, folder, "load_fraud_tables")
+def load_fraud_tables(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Load the six raw tables into the catalog, such as ``fraud.transactions``; report rows read and loaded."""
+    return load_tables(Namespace(spark, namespace), open_tables(spark, folder))
 
 
-def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landing batch of transactions into an empty transactions table."""
-    store = TableStore(spark, shared_root(spark, "ingest_transactions"))
-    create_tables(store)
-    batch = read_arrivals(spark, table_path(folder, TRANSACTIONS.raw_name))
-    return merge_transactions(store, batch, ["_file", "_row_index"])
+def ingest_transactions(spark: SparkSession, folder: str, namespace: str = "fraud_ingest") -> DataFrame:
+    """Merge the landing batch of transactions into a table that starts empty."""
+    ns = Namespace(spark, namespace)
+    ns.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
+    merge_transactions(ns, read_arrivals(spark, table_path(folder, TRANSACTIONS.raw_name)), ["_file", "_row_index"])
+    return ns.read("transactions")
 
 
-def upsert_customer_signups(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_customer_signups(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Insert new-e-mail sign-ups into the loaded customers table."""
-    store = TableStore(spark, shared_root(spark, "upsert_customer_signups"))
-    store.replace("customers", distinct_rows(read_raw(spark, folder, "customers"), "customers"))
-    signups = read_table(spark, table_path(folder, CUSTOMER_SIGNUPS.name), CUSTOMER_SIGNUPS)
-    return upsert_signups(store, signups)
+    return upsert_signups(loaded(spark, folder, namespace, ("customers",)), read_signups(spark, folder))
 
 
-def strict_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def strict_load_with_quarantine(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Load clean rows, return the quarantine (lenient mode, so it returns)."""
-    store = TableStore(spark, shared_root(spark, "strict_load_with_quarantine"))
-    return strict_load(store, open_tables(spark, folder), strict=False)
+    return strict_load(Namespace(spark, namespace), open_tables(spark, folder), strict=False)
+
+
+def read_signups(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, CUSTOMER_SIGNUPS.name), CUSTOMER_SIGNUPS)
 
 
 def apply_defaults_to_signups(spark: SparkSession, folder: str) -> DataFrame:
     """Sign-ups shaped as customer rows; the missing risk score takes its default."""
-    signups = read_table(spark, table_path(folder, CUSTOMER_SIGNUPS.name), CUSTOMER_SIGNUPS)
-    return apply_defaults(signups, "customers")
-
-
-__all__ = [
-    "SPECS",
-    "apply_defaults_to_signups",
-    "create_tables",
-    "first_arrivals",
-    "ingest_transactions",
-    "load_fraud_tables",
-    "load_tables",
-    "loaded_store",
-    "merge_transactions",
-    "read_arrivals",
-    "store_tables",
-    "strict_load",
-    "strict_load_with_quarantine",
-    "upsert_customer_signups",
-    "upsert_signups",
-]
+    return apply_defaults(read_signups(spark, folder), "customers")
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

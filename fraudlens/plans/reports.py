@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
 from fraudlens.plans.defaults import RUN_TS
-from fraudlens.plans.loading import load_catalog_tables
+from fraudlens.plans.loading import loaded
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, week_sql
 from fraudlens.config import DEFAULT_RULES
 from fraudlens.functions.columns import above
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from fraudlens.sources.raw import FraudTables, one_per_key, open_tables, read_raw
 
 # The four report views, in Spark SQL over the catalog tables. A view stores
@@ -23,39 +24,39 @@ REPORT_VIEWS = {
         SELECT t.transaction_id, c.customer_id, c.name AS customer_name, c.email, c.risk_score,
                a.account_id, a.account_type, t.device_id, t.amount, t.merchant, t.location,
                t.timestamp, t.reason, fa.severity, fa.created_at AS alert_created_at
-        FROM transactions t
-        JOIN accounts a ON t.account_id = a.account_id
-        JOIN customers c ON t.customer_id = c.customer_id
-        LEFT JOIN fraud_alerts fa ON t.transaction_id = fa.transaction_id
+        FROM {ns}.transactions t
+        JOIN {ns}.accounts a ON t.account_id = a.account_id
+        JOIN {ns}.customers c ON t.customer_id = c.customer_id
+        LEFT JOIN {ns}.fraud_alerts fa ON t.transaction_id = fa.transaction_id
         WHERE t.is_flagged""",
     "vi_alerts_per_week": """
         SELECT CAST(year(created_at) AS INT) AS year,
                CAST(floor((dayofyear(created_at)
                            + pmod(dayofweek(trunc(created_at, 'year')) - 1, 7) - 1) / 7) + 1 AS INT) AS week,
                COUNT(*) AS total_alerts
-        FROM fraud_alerts
+        FROM {ns}.fraud_alerts
         GROUP BY 1, 2""",
     "vi_risk_score_buckets": """
         SELECT CASE WHEN risk_score < 50 THEN 'Low Risk'
                     WHEN risk_score BETWEEN 50 AND 75 THEN 'Medium Risk'
                     ELSE 'High Risk' END AS risk_level,
                COUNT(*) AS customer_count
-        FROM customers
+        FROM {ns}.customers
         GROUP BY 1""",
     "vi_suspicious_activity_heatmap": """
         SELECT merchant, location, COUNT(*) AS flagged_count
-        FROM transactions
+        FROM {ns}.transactions
         WHERE is_flagged
         GROUP BY merchant, location""",
 }
 
 
-def register_views(spark: SparkSession) -> DataFrame:
-    """Create or replace the four report views over the catalog tables; return ``(view_name, row_count)``."""
+def register_views(ns: Namespace) -> DataFrame:
+    """Create or replace the four report views over a namespace's tables; return ``(view_name, row_count)``."""
     for name, sql in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+        ns.spark.sql(f"CREATE OR REPLACE VIEW {ns.full_name(name)} AS {sql.format(ns=f'`{ns.name}`')}")
     counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        ns.spark.table(ns.full_name(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count"
         )
         for name in REPORT_VIEWS
@@ -145,10 +146,9 @@ def alert_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return rep.alert_customer_exposure(db.transactions, db.fraud_alerts, db.customers)
 
 
-def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
+def register_report_views(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Load the tables into the catalog and register the report views over them."""
-    load_catalog_tables(spark, folder, "register_report_views")
-    return register_views(spark)
+    return register_views(loaded(spark, folder, namespace, ("customers", "accounts", "transactions", "fraud_alerts")))
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

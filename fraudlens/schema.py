@@ -170,6 +170,12 @@ IDENTITY_LOOKUP = TableSpec(
     key=("row_num",),
 )
 
+TRANSACTION_ARRIVALS = TableSpec(
+    name="transaction_arrivals",
+    schema=_struct(("delivery_id", T.LongType()), ("transaction_id", ID), ("received_at", TS)),
+    key=("delivery_id",),
+)
+
 # The six tables of the fraud database, in load order (referenced tables first).
 CORE_TABLES: tuple[TableSpec, ...] = (
     CUSTOMERS,
@@ -181,7 +187,7 @@ CORE_TABLES: tuple[TableSpec, ...] = (
 )
 
 SPECS: dict[str, TableSpec] = {
-    s.name: s for s in CORE_TABLES + (CUSTOMER_SIGNUPS, IDENTITY_LOOKUP)
+    s.name: s for s in CORE_TABLES + (CUSTOMER_SIGNUPS, IDENTITY_LOOKUP, TRANSACTION_ARRIVALS)
 }
 
 # Graph elements: node frames keep their own columns, edges are (src, dst).

@@ -71,25 +71,6 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.repartition(*[F.col(k) for k in keys]).dropDuplicates()
 
 
-def distinct_rows_by_month(df: DataFrame, name: str, event_time: str) -> DataFrame:
-    """Each exact row once, laid out for a write in monthly partitions.
-
-    Rows are range-partitioned on (event month, key) instead of hashed, so
-    each task holds a contiguous run of months and a partitioned write makes
-    about one file per task rather than one per task and month. Copies share
-    month and key, so they meet in one task; the sampled ranges split a month
-    that holds a large share of all rows.
-    """
-    month = "_distinct_month"
-    keys = _DISTINCT_ON[name]
-    return (
-        df.withColumn(month, F.date_format(F.col(event_time), "yyyy-MM"))
-        .repartitionByRange(F.col(month), *[F.col(k) for k in keys])
-        .dropDuplicates()
-        .drop(month)
-    )
-
-
 def one_per_key(df: DataFrame, name: str) -> DataFrame:
     """Drop repeated deliveries, relying on the landing promise that rows
     sharing a key are copies.

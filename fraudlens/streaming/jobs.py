@@ -1,25 +1,19 @@
 """Streaming detection and streaming reports.
 
 Transactions and alerts arrive as Parquet files in a landing folder and are
-read in stored (arrival) order. A repeated delivery of a transaction is
-removed by Structured Streaming's keyed de-duplication state; there is no
-watermark, because rows that arrive weeks late must still count, so the
-state keeps every id it has seen (use the RocksDB state store provider at
-scale, which keeps that state on executor disk and checkpoints it
-incrementally).
-
-Each micro-batch is written by ``foreachBatch`` into a
-:class:`~fraudlens.sources.store.TableStore` commit labelled with the batch
-id. When a query restarts from its checkpoint, Spark replays the last
-uncommitted batch with the same id and the same rows; a writer that finds
-its labelled commit already in place skips it, so every alert lands exactly
-once.
+read in stored (arrival) order. Each micro-batch is written to catalog tables by
+``foreachBatch``.
+
+When a query restarts, Spark may replay its last batch, and a new checkpoint
+starts from the first file again. Both are harmless, because no write depends
+on batch numbers: a transaction is inserted only if its id is not stored yet,
+an alert is raised only if its transaction has none, and a report replaces the
+one before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -30,9 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.config import DEFAULT_RULES, DetectionRules
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
-from fraudlens.schema import FRAUD_ALERTS, SPECS, TRANSACTIONS
+from fraudlens.plans.detection import record_alerts
+from fraudlens.schema import SPECS, TRANSACTIONS
+from fraudlens.sources.catalog import Namespace, month_of
 from fraudlens.sources.raw import read_raw, table_path
-from fraudlens.sources.store import TableStore, shared_root
+from fraudlens.sources.shared import shared_root
 
 HEATMAP_TABLE = "stream_heatmap"
 WEEKLY_TABLE = "stream_alerts_per_week"
@@ -62,53 +58,31 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _label(batch_id: int, stream: str) -> str:
-    return f"b{batch_id:012d}-{stream}"
-
-
-def stream_name(checkpoint: str) -> str:
-    """A short name for the stream that keeps its progress in ``checkpoint``.
-
-    Batch numbers start again with a new checkpoint; the name keeps two streams
-    into one store apart.
-    """
-    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
-
-
-def _pass_over(batch: DataFrame) -> None:
-    """Run a batch that is written already, so that its streaming state is committed."""
-    batch.write.format("noop").mode("overwrite").save()
+def _start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def detection_batch_writer(
-    store: TableStore,
-    rules: DetectionRules = DEFAULT_RULES,
-    clock: Callable[[], dt.datetime] | None = None,
-    stream: str = "",
+    ns: Namespace, rules: DetectionRules = DEFAULT_RULES, clock: Callable[[], dt.datetime] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of streaming detection.
 
-    For a batch of first deliveries: pending rows (above the threshold, no
-    alert in the store) get an alert; the batch's transactions are appended
-    with those rows flagged, then the alerts are appended. Both commits carry
-    the batch label, so a replayed batch writes only what is missing.
+    New transactions of a batch are inserted; then those of the batch that are
+    above the threshold and have no alert get one and are flagged. Writing a
+    batch again, whole or after a stop between the writes, adds what is missing.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id, stream)
-        if store.has_commit("fraud_alerts", label):
-            _pass_over(batch)
-            return
-        # Both writes read the batch; without this the source and the
-        # de-duplication would run for each.
-        batch = batch.persist()
+        # The batch is used several times; without this its source would be read for each.
+        batch = batch.dropDuplicates(["transaction_id"]).persist()
         try:
-            alerts = store.read("fraud_alerts")
-            tx_after, new_alerts = det.detect(batch, alerts, clock(), "intended", rules)
-            if not store.has_commit("transactions", label):
-                store.append("transactions", tx_after, label)
-            store.append("fraud_alerts", new_alerts, label)
+            months = [r[0] for r in batch.select(month_of(F.col("timestamp"))).distinct().collect()]
+            known = ns.read("transactions", months).select("transaction_id")
+            ns.append("transactions", batch.join(known, "transaction_id", "left_anti"))
+            pending = det.pending_transactions(batch, ns.read("fraud_alerts"), rules)
+            record_alerts(ns, det.generate_alerts(pending, clock(), rules, keep=("timestamp",)), F.lit(rules.detection_reason))
         finally:
             batch.unpersist()
 
@@ -118,126 +92,87 @@ def detection_batch_writer(
 def start_detection_stream(
     spark: SparkSession,
     source: str,
-    store: TableStore,
+    ns: Namespace,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     rules: DetectionRules = DEFAULT_RULES,
     clock: Callable[[], dt.datetime] | None = None,
 ) -> StreamingQuery:
-    """Start streaming detection from a landing folder into ``store``."""
-    firsts = read_stream(spark, source, "transactions", max_files_per_trigger).dropDuplicates(
-        ["transaction_id"]
-    )
-    writer = firsts.writeStream.foreachBatch(detection_batch_writer(store, rules, clock, stream_name(checkpoint))).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def stream_alerts(store: TableStore) -> DataFrame:
-    """The alerts the stream has raised (commits labelled by batch)."""
-    return store.read_labelled("fraud_alerts", "b", FRAUD_ALERTS.schema)
+    """Start streaming detection from a landing folder into the tables of a namespace."""
+    arriving = read_stream(spark, source, "transactions", max_files_per_trigger)
+    return _start(arriving, detection_batch_writer(ns, rules, clock), checkpoint, available_now, "append")
 
 
-def snapshot_batch_writer(store: TableStore, table: str, stream: str = "") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` for a complete-mode aggregate: one snapshot per batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id, stream)
-        if store.has_commit(table, label):
-            _pass_over(batch)
-        else:
-            store.replace(table, batch, label)
-
-    return write
-
-
-def _start_complete(agg: DataFrame, store: TableStore, table: str, checkpoint: str, available_now: bool):
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_batch_writer(store, table, stream_name(checkpoint)))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _report_writer(ns: Namespace, table: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: ns.replace(table, batch)
 
 
 def start_heatmap_stream(
     spark: SparkSession,
     source: str,
-    store: TableStore,
+    ns: Namespace,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the flagged-transaction heatmap current as transactions arrive.
 
-    A transaction delivered twice counts once, however late the repeat. Only
-    flagged ones are remembered; copies share their flag.
+    A transaction delivered twice counts once, however late the repeat, so the
+    ids of flagged ones stay in the stream's state; copies share their flag. At
+    scale use the RocksDB state store, which keeps them on executor disk.
     """
     flagged = read_stream(spark, source, "transactions", max_files_per_trigger).where("is_flagged")
-    firsts = flagged.dropDuplicates(["transaction_id"])
-    return _start_complete(rep.suspicious_activity_heatmap(firsts), store, HEATMAP_TABLE, checkpoint, available_now)
+    heatmap = rep.suspicious_activity_heatmap(flagged.dropDuplicates(["transaction_id"]))
+    return _start(heatmap, _report_writer(ns, HEATMAP_TABLE), checkpoint, available_now, "complete")
 
 
 def start_weekly_alerts_stream(
     spark: SparkSession,
     source: str,
-    store: TableStore,
+    ns: Namespace,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     week_start: str = "sunday",
 ) -> StreamingQuery:
     """Keep the alert count per year and week current as alerts are written."""
-    alerts = read_stream(spark, source, "fraud_alerts", max_files_per_trigger)
-    return _start_complete(rep.alerts_per_week(alerts, week_start), store, WEEKLY_TABLE, checkpoint, available_now)
+    weekly = rep.alerts_per_week(read_stream(spark, source, "fraud_alerts", max_files_per_trigger), week_start)
+    return _start(weekly, _report_writer(ns, WEEKLY_TABLE), checkpoint, available_now, "complete")
 
 
 # -- folder-level jobs --------------------------------------------------------
 
 
-def detect_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def detect_alerts_stream(spark: SparkSession, folder: str, namespace: str = "fraud_stream") -> DataFrame:
     """Stream the landing transactions through detection; return the alerts raised.
 
-    The store starts with the alerts raised before the stream and an empty
-    transactions table that the stream fills.
+    The tables start with the alerts raised before the stream and without
+    transactions.
     """
-    root = shared_root(spark, "detect_alerts_stream")
-    store = TableStore(spark, root)
-    store.replace("fraud_alerts", read_raw(spark, folder, "fraud_alerts"))
-    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
-    q = start_detection_stream(spark, table_path(folder, TRANSACTIONS.raw_name), store, root + "/_checkpoint")
-    q.awaitTermination()
-    return stream_alerts(store)
+    ns = Namespace(spark, namespace)
+    before = read_raw(spark, folder, "fraud_alerts")
+    ns.replace("fraud_alerts", before)
+    ns.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
+    source = table_path(folder, TRANSACTIONS.raw_name)
+    start_detection_stream(spark, source, ns, shared_root(spark, "detect_alerts_stream")).awaitTermination()
+    return ns.read("fraud_alerts").join(before.select("alert_id"), "alert_id", "left_anti")
 
 
-def suspicious_heatmap_stream(spark: SparkSession, folder: str) -> DataFrame:
+def suspicious_heatmap_stream(spark: SparkSession, folder: str, namespace: str = "fraud_stream") -> DataFrame:
     """Stream the landing transactions into the heatmap; return its final state."""
-    root = shared_root(spark, "suspicious_heatmap_stream")
-    store = TableStore(spark, root)
-    q = start_heatmap_stream(spark, table_path(folder, TRANSACTIONS.raw_name), store, root + "/_checkpoint")
-    q.awaitTermination()
-    return store.read(HEATMAP_TABLE, _heatmap_schema(spark))
+    ns = Namespace(spark, namespace)
+    source = table_path(folder, TRANSACTIONS.raw_name)
+    start_heatmap_stream(spark, source, ns, shared_root(spark, "suspicious_heatmap_stream")).awaitTermination()
+    return ns.read(HEATMAP_TABLE)
 
 
-def alerts_per_week_stream(spark: SparkSession, folder: str) -> DataFrame:
+def alerts_per_week_stream(spark: SparkSession, folder: str, namespace: str = "fraud_stream") -> DataFrame:
     """Stream the alerts into the weekly counts; return their final state."""
-    root = shared_root(spark, "alerts_per_week_stream")
-    store = TableStore(spark, root)
-    q = start_weekly_alerts_stream(spark, table_path(folder, "fraud_alerts"), store, root + "/_checkpoint")
-    q.awaitTermination()
-    return store.read(WEEKLY_TABLE, _weekly_schema(spark))
-
-
-def _heatmap_schema(spark: SparkSession):
-    return rep.suspicious_activity_heatmap(spark.createDataFrame([], TRANSACTIONS.schema)).schema
-
-
-def _weekly_schema(spark: SparkSession):
-    return rep.alerts_per_week(spark.createDataFrame([], FRAUD_ALERTS.schema)).schema
+    ns = Namespace(spark, namespace)
+    source = table_path(folder, "fraud_alerts")
+    start_weekly_alerts_stream(spark, source, ns, shared_root(spark, "alerts_per_week_stream")).awaitTermination()
+    return ns.read(WEEKLY_TABLE)
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

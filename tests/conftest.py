@@ -9,12 +9,15 @@ from __future__ import annotations
 import decimal
 import os
 import tempfile
+import uuid
 from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from fraudlens.sources.catalog import Namespace
+
 RAW_TABLES = [
     "customers",
     "accounts",
@@ -24,6 +27,7 @@ RAW_TABLES = [
     "fraud_alerts",
     "customer_signups",
     "identity_lookup",
+    "transaction_arrivals",
 ]
 
 
@@ -36,6 +40,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("fraudlens-tests")
@@ -44,12 +49,13 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        sc.setCheckpointDir(f"{scratch}/steps")
     yield session
 
 
@@ -63,6 +69,12 @@ def odd() -> str:
     return data_dir("odd")
 
 
+@pytest.fixture
+def ns(spark) -> Namespace:
+    """An empty namespace of the catalog, for one test."""
+    return Namespace(spark, f"test_{uuid.uuid4().hex}")
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in RAW_TABLES:

@@ -9,9 +9,14 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from fraudlens.plans import detection, graph, loading, quality, reports, synthetic
+from fraudlens.plans import behaviour, customers, detection, graph, loading, quality, reports, synthetic
 from fraudlens.streaming import jobs as streams
 
+
+def _without_ids(job):
+    return lambda spark, folder: job(spark, folder).drop("alert_id")
+
+
 # (job, SQL of its result, whether row order is part of the result)
 CASES = {
     "flag_on_ingest": (detection.flag_on_ingest, detection.FLAG_ON_INGEST_SQL, False),
@@ -99,6 +104,11 @@ CASES = {
         synthetic.INJECT_PROBE_TRANSACTIONS_SQL,
         False,
     ),
+    "transaction_velocity": (behaviour.transaction_velocity, behaviour.TRANSACTION_VELOCITY_SQL, False),
+    "arrival_lateness": (behaviour.arrival_lateness, behaviour.ARRIVAL_LATENESS_SQL, False),
+    "raise_location_alerts": (_without_ids(detection.raise_location_alerts), detection.LOCATION_ALERTS_SQL, False),
+    "fraud_rings": (customers.fraud_rings, customers.FRAUD_RINGS_SQL, False),
+    "merge_duplicate_customers": (customers.merge_duplicate_customers, customers.MERGE_DUPLICATE_CUSTOMERS_SQL, False),
     "suspicious_heatmap_stream": (streams.suspicious_heatmap_stream, streams.SUSPICIOUS_HEATMAP_STREAM_SQL, False),
     "alerts_per_week_stream": (streams.alerts_per_week_stream, streams.ALERTS_PER_WEEK_STREAM_SQL, False),
 }

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
 from fraudlens.schema import TRANSACTIONS
+from fraudlens.sources.catalog import Namespace
 from fraudlens.sources.raw import open_tables, read_raw, table_path
-from fraudlens.sources.store import TableStore, shared_root
+from fraudlens.sources.shared import shared_root
 from fraudlens.streaming import jobs as streams
 
 
@@ -41,119 +42,112 @@ def landing():
     return tempfile.mkdtemp(prefix="landing-", dir="/tmp")
 
 
-def test_detection_stream_restart_raises_each_alert_once(spark, tiny, landing):
-    files = _landing_files(tiny, "account_transactions", 6)
-    root = shared_root(spark, "stream_test")
-    store = TableStore(spark, root)
-    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
-    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
-    checkpoint = root + "/_checkpoint"
+def _start_tables(ns, folder) -> None:
+    """Alerts raised before the stream, and no transactions yet."""
+    ns.replace("fraud_alerts", read_raw(ns.spark, folder, "fraud_alerts"))
+    ns.replace("transactions", ns.spark.createDataFrame([], TRANSACTIONS.schema))
 
-    _deliver(files[:3], landing)
-    streams.start_detection_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
-    half = streams.stream_alerts(store).count()
-    _deliver(files[3:], landing)
-    streams.start_detection_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
 
-    raised = streams.stream_alerts(store)
-    db = open_tables(spark, tiny).distinct()
-    expected = sorted(r.transaction_id for r in det.pending_transactions(db.transactions, db.fraud_alerts).collect())
-    got = [r.transaction_id for r in raised.collect()]
-    assert half <= len(got)
-    assert sorted(got) == expected
-    assert raised.select("alert_id").distinct().count() == len(got)
-    # The stream also stored every transaction once, with alerted ones flagged.
-    stored = store.read("transactions")
-    assert stored.count() == db.transactions.count()
-    flagged = stored.where(F.col("transaction_id").isin(expected)).where(F.col("is_flagged")).count()
-    assert flagged == len(expected)
-
-
-def test_detection_batch_writer_skips_a_replayed_batch(spark, tiny):
-    store = TableStore(spark, shared_root(spark, "replay_test"))
-    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
-    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
-    batch = open_tables(spark, tiny).distinct().transactions
-    write = streams.detection_batch_writer(store)
-    write(batch, 7)
-    commits = store.commit_names("fraud_alerts")
-    write(batch, 7)
-    assert store.commit_names("fraud_alerts") == commits
+def _raised(ns, folder) -> list[str]:
+    """Transactions of the alerts that the stream has raised, one for each alert."""
+    before = read_raw(ns.spark, folder, "fraud_alerts")
+    return sorted(r.transaction_id for r in ns.read("fraud_alerts").join(before, "alert_id", "left_anti").collect())
+
 
+def _pending(spark, folder) -> list[str]:
+    db = open_tables(spark, folder).distinct()
+    return sorted(r.transaction_id for r in det.pending_transactions(db.transactions, db.fraud_alerts).collect())
 
-def test_heatmap_stream_restart_matches_batch_report(spark, tiny, landing):
+
+def test_detection_stream_restart_raises_each_alert_once(spark, tiny, landing, ns):
     files = _landing_files(tiny, "account_transactions", 4)
-    root = shared_root(spark, "heatmap_stream_test")
-    store = TableStore(spark, root)
-    checkpoint = root + "/_checkpoint"
-    schema = rep.suspicious_activity_heatmap(spark.createDataFrame([], TRANSACTIONS.schema)).schema
+    _start_tables(ns, tiny)
+    checkpoint = shared_root(spark, "stream_test")
     _deliver(files[:2], landing)
-    streams.start_heatmap_stream(spark, landing, store, checkpoint, 1).awaitTermination()
+    streams.start_detection_stream(spark, landing, ns, checkpoint, max_files_per_trigger=1).awaitTermination()
+    half = len(_raised(ns, tiny))
     _deliver(files[2:], landing)
-    streams.start_heatmap_stream(spark, landing, store, checkpoint, 1).awaitTermination()
-    got = Counter(tuple(r) for r in store.read(streams.HEATMAP_TABLE, schema).collect())
-    batch = rep.suspicious_activity_heatmap(open_tables(spark, tiny).distinct().transactions)
-    assert got == Counter(tuple(r) for r in batch.collect())
-
-
-def test_weekly_stream_restart_matches_batch_report(spark, tiny, landing):
-    files = _landing_files(tiny, "fraud_alerts", 3)
-    root = shared_root(spark, "weekly_stream_test")
-    store = TableStore(spark, root)
-    checkpoint = root + "/_checkpoint"
-    schema = rep.alerts_per_week(read_raw(spark, tiny, "fraud_alerts")).schema
-    _deliver(files[:1], landing)
-    streams.start_weekly_alerts_stream(spark, landing, store, checkpoint, 1).awaitTermination()
-    _deliver(files[1:], landing)
-    streams.start_weekly_alerts_stream(spark, landing, store, checkpoint, 1).awaitTermination()
-    got = Counter(tuple(r) for r in store.read(streams.WEEKLY_TABLE, schema).collect())
-    batch = rep.alerts_per_week(read_raw(spark, tiny, "fraud_alerts"))
-    assert got == Counter(tuple(r) for r in batch.collect())
-
-
-class _StopsAfterWrite(TableStore):
-    """A store whose process ends right after its first write to ``table``."""
+    streams.start_detection_stream(spark, landing, ns, checkpoint, max_files_per_trigger=1).awaitTermination()
+
+    expected = _pending(spark, tiny)
+    assert expected and half <= len(expected)
+    assert _raised(ns, tiny) == expected
+    # The stream also stored every transaction once, with alerted ones flagged.
+    stored = ns.read("transactions")
+    assert stored.count() == open_tables(spark, tiny).distinct().transactions.count()
+    assert stored.where(F.col("transaction_id").isin(expected)).where("is_flagged").count() == len(expected)
+
+
+def test_a_replayed_batch_adds_nothing(spark, tiny, ns):
+    _start_tables(ns, tiny)
+    batch = open_tables(spark, tiny).transactions
+    write = streams.detection_batch_writer(ns)
+    write(batch, 7)
+    before = {t: Counter(map(tuple, ns.read(t).collect())) for t in ("transactions", "fraud_alerts")}
+    write(batch, 7)
+    assert {t: Counter(map(tuple, ns.read(t).collect())) for t in before} == before
+
+
+def test_new_checkpoint_at_an_old_path_raises_only_missing_alerts(spark, tiny, ns):
+    """Batch numbers start again at 0; transactions that came meanwhile still get their alerts."""
+    _start_tables(ns, tiny)
+    first, second = _landing_files(tiny, "account_transactions", 2)
+    write = streams.detection_batch_writer(ns)
+    write(spark.read.schema(TRANSACTIONS.schema).parquet(first), 0)
+    write(spark.read.schema(TRANSACTIONS.schema).parquet(first, second), 0)
+    assert _raised(ns, tiny) == _pending(spark, tiny)
+
+
+class _StopsOnce(Namespace):
+    """A namespace whose process ends once, right after a write to ``table``."""
 
     table = ""
 
-    def _write(self, table, df, kind, label):
-        path = super()._write(table, df, kind, label)
+    def _stop(self, table):
         if table == self.table:
             self.table = ""
             raise RuntimeError("stopped after the write")
-        return path
-
-
-@pytest.mark.parametrize("table", ["fraud_alerts", streams.HEATMAP_TABLE, streams.WEEKLY_TABLE])
-def test_first_restart_after_a_stop_between_write_and_commit(spark, tiny, table):
-    root = shared_root(spark, "stop_test")
-    store = _StopsAfterWrite(spark, root)
-    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
-    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
-    start, source = {
-        "fraud_alerts": (streams.start_detection_stream, "account_transactions"),
-        streams.HEATMAP_TABLE: (streams.start_heatmap_stream, "account_transactions"),
-        streams.WEEKLY_TABLE: (streams.start_weekly_alerts_stream, "fraud_alerts"),
-    }[table]
-    store.table = table
+
+    def append(self, table, rows):
+        super().append(table, rows)
+        self._stop(table)
+
+    def replace(self, table, rows):
+        super().replace(table, rows)
+        self._stop(table)
+
+
+@pytest.mark.parametrize("table", ["transactions", "fraud_alerts", streams.HEATMAP_TABLE, streams.WEEKLY_TABLE])
+def test_restart_after_a_stop_between_write_and_commit(spark, tiny, ns, table):
+    start, source, result = {
+        streams.HEATMAP_TABLE: (streams.start_heatmap_stream, "account_transactions", rep.suspicious_activity_heatmap),
+        streams.WEEKLY_TABLE: (streams.start_weekly_alerts_stream, "fraud_alerts", rep.alerts_per_week),
+    }.get(table, (streams.start_detection_stream, "account_transactions", None))
+    if result is None:
+        _start_tables(ns, tiny)
+    stopping, checkpoint = _StopsOnce(spark, ns.name), shared_root(spark, "stop_test")
+    stopping.table = table
     with pytest.raises(Exception):
-        start(spark, table_path(tiny, source), store, root + "/_checkpoint").awaitTermination()
-    start(spark, table_path(tiny, source), store, root + "/_checkpoint").awaitTermination()
-    db = open_tables(spark, tiny).distinct()
-    if table == "fraud_alerts":
-        assert streams.stream_alerts(store).count() == det.pending_transactions(db.transactions, db.fraud_alerts).count()
+        start(spark, table_path(tiny, source), stopping, checkpoint).awaitTermination()
+    start(spark, table_path(tiny, source), stopping, checkpoint).awaitTermination()
+    if result is None:
+        assert _raised(ns, tiny) == _pending(spark, tiny)
     else:
-        batch = rep.suspicious_activity_heatmap(db.transactions) if table == streams.HEATMAP_TABLE else rep.alerts_per_week(db.fraud_alerts)
-        assert Counter(map(tuple, store.read(table, batch.schema).collect())) == Counter(map(tuple, batch.collect()))
+        db = open_tables(spark, tiny).distinct()
+        batch = result(db.fraud_alerts if source == "fraud_alerts" else db.transactions)
+        assert Counter(map(tuple, ns.read(table).collect())) == Counter(map(tuple, batch.collect()))
 
 
-def test_second_stream_into_one_store_loses_nothing(spark, tiny):
-    root = shared_root(spark, "two_streams_test")
-    store = TableStore(spark, root)
-    store.replace("fraud_alerts", read_raw(spark, tiny, "fraud_alerts"))
-    store.replace("transactions", spark.createDataFrame([], TRANSACTIONS.schema))
-    for part, path in enumerate(_landing_files(tiny, "account_transactions", 2)):
-        streams.start_detection_stream(spark, path, store, f"{root}/_checkpoint{part}").awaitTermination()
+@pytest.mark.parametrize("table", [streams.HEATMAP_TABLE, streams.WEEKLY_TABLE])
+def test_report_stream_restart_matches_the_batch_report(spark, tiny, landing, ns, table):
+    start, source, report = {
+        streams.HEATMAP_TABLE: (streams.start_heatmap_stream, "account_transactions", rep.suspicious_activity_heatmap),
+        streams.WEEKLY_TABLE: (streams.start_weekly_alerts_stream, "fraud_alerts", rep.alerts_per_week),
+    }[table]
+    checkpoint = shared_root(spark, "report_stream_test")
+    for path in _landing_files(tiny, source, 2):
+        _deliver([path], landing)
+        start(spark, landing, ns, checkpoint, 1).awaitTermination()
     db = open_tables(spark, tiny).distinct()
-    expected = {r.transaction_id for r in det.pending_transactions(db.transactions, db.fraud_alerts).collect()}
-    assert {r.transaction_id for r in streams.stream_alerts(store).collect()} == expected
+    batch = report(db.fraud_alerts if source == "fraud_alerts" else db.transactions)
+    assert Counter(map(tuple, ns.read(table).collect())) == Counter(map(tuple, batch.collect()))
