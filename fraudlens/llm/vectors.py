@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16_384  # vectors that one task searches at a time
 
 
-def usable_vectors(df: DataFrame, id_col: str, vector_col: str, zero: bool = True) -> DataFrame:
-    """``vec_id`` and ``vector``, without rows that can't be compared.
+def usable_vectors(df: DataFrame, id_col: str, vector_col: str, zero: bool = True, **more: Column) -> DataFrame:
+    """``vec_id`` and ``vector``, and ``more`` columns, without rows that can't be compared.
 
     Left out are NULL ids, NULL and empty vectors, vectors with NULL, infinite or NaN
     components and, unless ``zero``, vectors of zeros. Float components stay
@@ -21,7 +21,7 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str, zero: bool = Tru
     """
     kind = df.schema[vector_col].dataType.simpleString()
     vector = F.col(vector_col) if kind == "array<float>" else F.col(vector_col).cast("array<double>")
-    rows = df.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
+    rows = df.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"), *[c.alias(n) for n, c in more.items()])
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
     return rows if zero else rows.where(F.exists("vector", lambda x: x != 0))
