@@ -33,8 +33,9 @@ from fraudlens.llm.common import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-CHUNK_CHARS = 1_000_000  # texts longer than this are cut into chunks of this length
-_KEPT_WORDS = 200_000  # words, and as many transitions, that a worker remembers
+CHUNK_CHARS = 1_000_000  # texts with more bytes than this are cut into chunks of this many characters
+_KEPT_WORDS = 300_000  # words that a worker remembers
+_KEPT_STEPS = 600_000  # transitions that it keeps compiled
 _NEVER = 1 << 40  # later than any merge
 # Splits texts into words before byte pairs are merged, as the vocabulary was made for.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -136,7 +137,7 @@ class TokenCounter:
         return step
 
     def _word(self, word: str) -> int:
-        if self._compiled > _KEPT_WORDS:
+        if self._compiled > _KEPT_STEPS:
             self._reset()
         state = tokens = 0
         for byte in word.encode("utf-8", "replace"):
@@ -209,7 +210,7 @@ def token_counts(docs: DataFrame, tokenizer: bytes, limit: int = TOKEN_LIMIT, ch
         for texts in batches:
             yield texts.map(counter.count)
 
-    giant = F.length("text") > chunk_chars
+    giant = F.octet_length("text") > chunk_chars
     short = rows.where(~giant).select("doc_id", n_bytes, count("text").alias("n_tokens"))
 
     # Giant texts are known by their hash, so copies are counted once.
