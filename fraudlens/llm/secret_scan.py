@@ -35,13 +35,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
-# A key runs to its END line. Without one it runs over any headers (Proc-Type: ...) and base64 text, which may be
-# indented, quoted or have its line breaks written as \n; a last short piece is part of it if its line has no other words.
-_GAP = r"""(?:\\+[nrt]|[\s"'`,>#|*+\\])"""
+# A key is a run of headers (Proc-Type: ...) and base64 text, up to its END line if there is one. Lines may be
+# indented, quoted or have their breaks written as \n; a last short piece is part of the key before an END line, or
+# if its line has no other words.
+_GAP = r"""(?:\\++[nrt]?+|[\s"'`,>#|*+])"""
 _KEY_TEXT = (
-    r"(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,20}PRIVATE KEY-----"
-    rf"|(?:{_GAP}*[A-Z][A-Za-z]*-[A-Za-z-]+:[^\n\\]*)*(?:{_GAP}*[A-Za-z0-9+/]{{16,}})*"
-    rf"(?:(?<=[A-Za-z0-9+/]{{16}})\x20[A-Za-z0-9+/]+|(?!\s*\n\s*\n){_GAP}*[A-Za-z0-9+/]+(?==*[^\S\n]*(?:[\n\\\"']|$)))?={{0,2}}"
+    rf"(?:{_GAP}*+[A-Z][A-Za-z]*-[A-Za-z-]+:[^\n\\]*+)*+(?:{_GAP}*+[A-Za-z0-9+/]{{16,}}+)*+"
+    rf"(?:(?:{_GAP}*+[A-Za-z0-9+/]++)?={{0,2}}{_GAP}*+-----END [A-Z ]{{0,20}}PRIVATE KEY-----"
+    rf"|(?:(?<=[A-Za-z0-9+/]{{16}})\x20[A-Za-z0-9+/]+|(?!\s*+\n\s*+\n){_GAP}*+[A-Za-z0-9+/]+(?==*[^\S\n]*(?:[\n\\\"']|$)))?={{0,2}})"
 )
 # Published formats of common credentials.
 FORMAT_RULES = (
