@@ -28,8 +28,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 END_OF_TEXT = 50256  # free in the vocabulary; follows every document and fills the last sequence of a partition
 LENGTH = 2048
 SHARD_ROWS = 4096
-# Splits texts before byte pairs are merged, as the vocabulary was made for.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Splits texts before byte pairs are merged, as the vocabulary was made for; written so that no match is tried twice.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -43,7 +43,7 @@ def token_encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
     import tiktoken
 
     vocabulary = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: vocabulary.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes() if text else b""
+    return lambda text: np.array(vocabulary.encode_ordinary(text), "<u2").tobytes() if text else b""
 
 
 def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGTH) -> DataFrame:
