@@ -29,7 +29,7 @@ SPACE = "▁"  # stands for a blank in pieces
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16  # longer texts are cut into chunks
 UNKNOWN = -1e7  # score of a character that is no piece and is written as bytes
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 100_000
 
 
 def _tree(pieces: dict[str, tuple[int, float]]) -> dict[str, list]:
@@ -230,12 +230,32 @@ def decoded(ids: Column, model: Pieces) -> Column:
     return decode(ids)
 
 
-def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids``, and whether decoding them ``restored`` the text."""
+def encoded_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids``, and whether decoding them ``restored`` the text.
+
+    Texts are encoded, decoded and compared in one step and never leave it; only
+    giant ones go through the chunks of :func:`encode_texts`.
+    """
     model = Pieces.load(model_path)
-    coded = encode_texts(docs, model)
+    table = model.decoder()
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    key = rows.schema["doc_id"].dataType.simpleString()
+    giant = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for start in range(0, len(b), 256):
+                part = b.slice(start, 256)
+                texts = [t.as_py() or "" for t in part.column("text")]
+                coded = [model.encode(model.marked(t)) for t in texts]
+                same = [b"".join([table[i] for i in array("i", c)])[1:] == t.encode("utf-8", "replace") for c, t in zip(coded, texts)]
+                counts = pa.array([len(c) // 4 for c in coded], pa.int64())
+                yield pa.record_batch([part.column("doc_id"), counts, _id_lists(coded), pa.array(same)], ["doc_id", "n_tokens", "ids", "restored"])
+
+    short = rows.where(~giant).mapInArrow(encode, f"doc_id {key}, n_tokens long, ids array<int>, restored boolean")
     same = decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("restored"))
+    long = _encode_giants(rows.where(giant), model, chunk_chars)
+    return short.unionByName(long.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("restored")))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

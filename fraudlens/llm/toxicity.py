@@ -36,7 +36,7 @@ PATTERNS = 512  # patterns that the classifier weighs
 PATTERN_VOTERS = 48
 ROUNDS = 5  # of the label model
 ANNOTATOR_LOG_ODDS = 4.0  # how far a given label is trusted
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 300_000
 
 
 def _cues(word: str) -> set[str]:
