@@ -143,9 +143,10 @@ def build_graph(
             tx.where(F.col("device_id").isNotNull()).select("transaction_id", "device_id", "amount", "merchant", "location", "timestamp"),
             "transaction_id",
         ),
+        # Customers come last, so a later join on device_id shuffles this side anew and a shared terminal can be split.
         users=links.select("customer_id", "device_id")
-        .join(customers.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email")), "customer_id")
-        .join(device_nodes(devices), "device_id"),
+        .join(device_nodes(devices), "device_id")
+        .join(customers.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email")), "customer_id"),
     )
 
 
@@ -190,7 +191,7 @@ def _device_users(g: FraudGraph) -> DataFrame:
         return g.users
     names = g.customer.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"))
     edges = g.uses.select(F.col("src").alias("customer_id"), F.col("dst").alias("device_id"))
-    return edges.join(names, "customer_id").join(g.device, "device_id")
+    return edges.join(g.device, "device_id").join(names, "customer_id")
 
 
 def alert_facts(g: FraudGraph) -> DataFrame:

@@ -34,8 +34,9 @@ REPEATING_TABLES = ("customers", "customer_devices", "transactions")
 
 # The landing feed promises that two rows with the same value here are exact
 # copies of one row, so one row per key is the same as one per distinct row.
+# Customers are compared as whole rows: joins on customer_id then shuffle both
+# sides, and Spark can split a customer with very many transactions.
 COPY_KEYS = {
-    "customers": ("customer_id",),
     "customer_devices": ("customer_id", "device_id"),
     "transactions": ("transaction_id",),
 }
@@ -81,6 +82,8 @@ def one_per_key(df: DataFrame, name: str) -> DataFrame:
     applied before this call also run before the shuffle.
     """
     keys = COPY_KEYS.get(name)
+    if name in REPEATING_TABLES and not keys:
+        return df.dropDuplicates()
     return df.dropDuplicates(list(keys)) if keys else df
 
 

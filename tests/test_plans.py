@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import data_dir
 from fraudlens.plans import detection, graph, quality, reports, synthetic
 
 JOBS = [
@@ -75,3 +76,41 @@ def test_no_shuffle_to_a_single_partition(spark, tiny, job):
 def test_graph_jobs_need_few_joins(spark, tiny, job):
     joins = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().count("Join ")
     assert joins <= 5
+
+
+@pytest.fixture
+def easily_skewed(spark):
+    """Limits so low that the large customer and the shared terminals of a small table count as skewed."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (reports.alert_details, "customer_id"),
+        (reports.flagged_transactions_summary, "customer_id"),
+        (graph.alert_paths, "device_id"),
+        (graph.alert_facts, "device_id"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_hot_keys_are_split(spark, easily_skewed, job, key):
+    folder = data_dir("sf0.01")
+    df = job(spark, folder)
+    df.collect()
+    final = _plan(df).split("+- == Initial Plan ==")[0]
+    assert any("skew=true" in line and f"Join(skew=true) [{key}#" in line for line in final.splitlines())
