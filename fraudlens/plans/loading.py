@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import email_key
 from fraudlens.operators.quality import apply_defaults, quarantine, without_quarantined
-from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, TRANSACTIONS
+from fraudlens.operators.text_feeds import split_by_type, type_violations
+from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, SPECS, TRANSACTIONS
 from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, month_of
 from fraudlens.sources.raw import (
     FraudTables,
@@ -161,6 +162,36 @@ def strict_load(ns: Namespace, raw: FraudTables, strict: bool = True) -> DataFra
     return result
 
 
+def load_text(ns: Namespace, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Load tables whose columns all arrive as text, each exact row once.
+
+    ``feeds`` maps table names to rows of text. Rows whose values all fit their
+    declared types become the table; the others are kept as text in
+    ``<table>_set_aside``, so they can be mended and loaded later. Those are
+    written first: a run that stops midway loses no row, and a rerun gives the
+    same tables. Returns the values that don't fit, see :func:`type_violations`.
+    """
+    found = []
+    for name, rows in feeds.items():
+        # Rows are compared once; both tables are then written from that copy.
+        good, bad = split_by_type(stored(distinct_rows(rows, name), "text-feed", name), SPECS[name])
+        ns.replace(f"{name}_set_aside", bad)
+        ns.replace(name, good)
+        found.append(type_violations(ns.read(f"{name}_set_aside"), SPECS[name]))
+    return reduce(DataFrame.unionByName, found)
+
+
+def read_text_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six tables of a folder of text exports: JSON lines in ``<table>.json``, every value a string or null.
+
+    A line that is not JSON ends the job, since its row could not be set aside.
+    """
+    return {
+        spec.name: spark.read.schema(", ".join(f"`{c}` string" for c in spec.columns)).json(f"{folder.rstrip('/')}/{spec.raw_name}.json", mode="FAILFAST")
+        for spec in CORE_TABLES
+    }
+
+
 # -- folder-level jobs --------------------------------------------------------
 
 
@@ -169,6 +200,11 @@ def load_fraud_tables(spark: SparkSession, folder: str, namespace: str = DEFAULT
     return load_tables(Namespace(spark, namespace), open_tables(spark, folder))
 
 
+def load_text_feeds(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Load text exports into typed tables; report the values that don't fit their type."""
+    return load_text(Namespace(spark, namespace), read_text_feeds(spark, folder))
+
+
 def ingest_transactions(spark: SparkSession, folder: str, namespace: str = "fraud_ingest") -> DataFrame:
     """Merge the landing batch of transactions into a table that starts empty."""
     ns = Namespace(spark, namespace)
