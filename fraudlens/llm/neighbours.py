@@ -180,7 +180,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
 
     routed = placed.mapInPandas(deal, f"vec_id long, vector {kind}, cell long, block long")
     sent = asked.dropDuplicates(["vec_id"]).mapInPandas(send, f"block long, vec_id long, vector {asked.schema['vector'].dataType.simpleString()}, cells array<int>")
-    return search_blocks(routed, sent, search, k, F.col("score"))
+    return search_blocks(routed, sent, search, k)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

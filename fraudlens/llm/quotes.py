@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.common import stored
 
+LINK_WORDS, LINK_CHARS = 3, 24  # a part of a message with fewer of both, such as a greeting, links nothing
 _MARKS = re.compile(r"(?:[ \t]?>)*")
 _LEAD_IN = re.compile(r"^.{0,200}\b(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$")
 
@@ -45,10 +46,15 @@ def passage_hash(passage: str) -> int:
     return xxhash.xxh64_intdigest(" ".join(passage.casefold().split())) - (1 << 63)
 
 
-def part_hashes(passage: str) -> set[int]:
-    """Hashes of a passage as a whole, of its paragraphs (parted by blank lines) and of its lines."""
-    parts = [passage, *re.split(r"\n\s*\n", passage), *passage.split("\n")]
-    return {passage_hash(p) for p in parts if p.strip()}
+def part_hashes(passage: str, whole: bool = True) -> dict[int, int]:
+    """Hashes of a passage, of its paragraphs (parted by blank lines) and of its lines, with their lengths.
+
+    Short parts are left out, but for a short passage that is a ``whole`` of its own.
+    """
+    parts = {" ".join(p.split()) for p in [passage, *re.split(r"\n\s*\n", passage), *passage.split("\n")]}
+    long = {p for p in parts if len(p) >= LINK_CHARS or p.count(" ") >= LINK_WORDS - 1}
+    own = {" ".join(passage.split())} - {""} if whole else set()
+    return {passage_hash(p): len(p) for p in long | own}
 
 
 def linked_messages(messages: DataFrame) -> DataFrame:
@@ -62,7 +68,9 @@ def linked_messages(messages: DataFrame) -> DataFrame:
 
     A quote may be a whole message or some of its paragraphs or lines; each of these
     belongs to the first message of its thread that wrote it. The message replied to is
-    the latest of those quoted at the lowest level at which any is known. Quotes
+    that of the longest part found, at the lowest level at which any is; of equally long
+    ones the latest. Short parts, such as a greeting, count only if they are all that a message
+    says and all that is quoted. Quotes
     of later or unknown messages link nothing. Rows without thread or turn stay,
     unlinked; rows that repeat both count as one message.
     """
@@ -74,19 +82,19 @@ def linked_messages(messages: DataFrame) -> DataFrame:
                 passages = quote_levels(text)
                 plain = [p for level, p in passages if level == 0]
                 own.append(None if text is None else "\n".join(plain).strip("\n"))
-                wrote.append(sorted(set().union(*map(part_hashes, [*plain, own[-1] or ""]))))
-                lowest = {h: level for level, p in sorted(passages, reverse=True) if level for h in part_hashes(p)}
-                quoted.append([{"hash": h, "level": level} for h, level in lowest.items()])
+                wrote.append(sorted(set(part_hashes(own[-1] or "")).union(*(part_hashes(p, whole=False) for p in plain))))
+                lowest = {h: (level, size) for level, p in sorted(passages, reverse=True) if level for h, size in part_hashes(p).items()}
+                quoted.append([{"hash": h, "level": level, "size": size} for h, (level, size) in lowest.items()])
             yield b.assign(text=own, wrote=wrote, quoted=quoted)
 
     kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
     head = f"thread {kinds['thread']}, turn long, role string, text string"
     rows = messages.select("thread", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"))
-    parsed = stored(rows.mapInPandas(parse, f"{head}, wrote array<long>, quoted array<struct<hash:long,level:int>>"), "messages")
+    parsed = stored(rows.mapInPandas(parse, f"{head}, wrote array<long>, quoted array<struct<hash:long,level:int,size:int>>"), "messages")
     named = parsed.where("thread is not null and turn is not null")
     first = named.select("thread", "turn", F.explode("wrote").alias("hash")).groupBy("thread", "hash").agg(F.min("turn").alias("source"))
     asked = named.select("thread", "turn", F.inline("quoted"))
-    nearest = F.max(F.struct(-F.col("level"), "source"))["source"]
+    nearest = F.max(F.struct(-F.col("level"), "size", "source"))["source"]
     found = asked.join(first, ["thread", "hash"]).where("source < turn").groupBy("thread", "turn").agg(nearest.alias("parent"))
     links = stored(named.select("thread", "turn").distinct().join(found, ["thread", "turn"], "left"), "links")
     return parsed.join(_conversations(links), ["thread", "turn"], "left").select("thread", "turn", "role", "text", "parent", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))

@@ -9,7 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.llm.common import stored
+
 BLOCK_ROWS = 16_384  # vectors that one task searches at a time
+QUERY_ROWS = 4_096  # queries, on average, that it has at a time
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str, zero: bool = True, **more: Column) -> DataFrame:
@@ -81,14 +84,21 @@ def without_copies(ids: np.ndarray, vectors: np.ndarray, *more: np.ndarray) -> t
     return (ids, vectors, *more) if len(first) == len(ids) else tuple(x[first] for x in (ids, vectors, *more))
 
 
-def search_blocks(data: DataFrame, queries: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], k: int, score: Column) -> DataFrame:
+def search_blocks(data: DataFrame, queries: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], k: int, score: str = "double") -> DataFrame:
     """Run ``search`` on each ``block`` of data with the queries sent there, and merge the results.
 
     ``search`` returns ``query_id``, ``vec_id``, ``score`` with at most ``k`` rows
-    for each query. The merged result has the ``k`` best per query with ``rank``
-    from 1; a candidate found in several blocks counts once.
+    for each query, scores of the type ``score``. The merged result has the ``k``
+    best per query with ``rank`` from 1; a candidate found in several blocks counts once.
+
+    A block that many queries visit is searched in several tasks, each with a part
+    of the queries, so no task holds more the more queries there are.
     """
-    found = data.groupBy("block").cogroup(queries.groupBy("block")).applyInPandas(search, "query_id long, vec_id long, score double")
+    queries = stored(queries, "visits")
+    parts = stored(queries.groupBy("block").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts")), "visited")
+    data = data.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    queries = queries.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
+    found = data.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInPandas(search, f"query_id long, vec_id long, score {score}")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", score.alias("score"))
+    return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

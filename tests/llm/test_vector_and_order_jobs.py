@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.llm import exact_search, neighbours, sharding, training_order
+from fraudlens.llm import vectors as search_parts
 from fraudlens.llm.permutation import permuted
 from fraudlens.llm.quotes import linked_messages, quote_levels
 
@@ -182,3 +185,31 @@ def test_deeper_quotes_link_where_nearer_ones_are_unknown(spark):
     ]
     df = spark.createDataFrame([("t", turn, "user", text) for turn, text in rows], "thread string, turn int, role string, text string")
     assert {r["turn"]: r["parent"] for r in linked_messages(df).collect()} == {0: None, 1: None, 2: 0, 3: 1, 4: 0}
+
+
+# These messages are made up for the tests.
+def test_the_longest_quoted_part_decides_and_greetings_link_nothing(spark):
+    rows = [
+        (0, "Hello,\nshall we move the meeting to Tuesday or is that too late for you? Please say\nyes"),
+        (1, "yes"),
+        (2, "> Hello, shall we move the meeting\n> to Tuesday or is that too late for you? Please say\n> yes\nFine"),
+        (3, "> Hello,\n> this was said elsewhere\nA quote from outside"),
+        (4, "> yes\nAll that a message says"),
+    ]
+    df = spark.createDataFrame([("t", turn, "user", text) for turn, text in rows], "thread string, turn int, role string, text string")
+    assert {r["turn"]: r["parent"] for r in linked_messages(df).collect()} == {0: None, 1: None, 2: 0, 3: None, 4: 1}
+
+
+def test_whole_scores_are_exact_however_large(spark, monkeypatch):
+    monkeypatch.setattr(search_parts, "QUERY_ROWS", 5)  # several tasks for each block
+    rng = np.random.default_rng(3)
+    rows = [[float(x) for x in r] for r in rng.normal(0, 1, (120, 4))]
+    rows += [[2.0**22 + i / 256, 2.0**21 + i % 7, 1 / 256, -0.001] for i in range(60)]
+    rows += [[3e9, -3e9, 1.0, 0.0], [3e9, 3e9, 0.5, 1 / 256], [1e300, 0.0, 0.0, 1.0], [-1e300, 0.0, 0.0, 1.0], [1.7e308, 1.0, 0.0, 0.0]]
+    whole = [[math.floor(Fraction(x) * 256) for x in r] for r in rows]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = found_by(exact_search.top_inner_products(vectors, vectors, 5, scale=256))
+    largest = 2**63 - 1
+    for q, own in enumerate(whole):
+        scores = [(-max(-largest, min(largest, sum(a * b for a, b in zip(own, r)))), i) for i, r in enumerate(whole) if i != q]
+        assert found[q] == [(i, -s) for s, i in sorted(scores)[:5]]
