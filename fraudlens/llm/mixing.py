@@ -150,11 +150,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A part copy is rounded to a whole one or none.
     """
     plan = mixture_plan(stored(_drawn(docs), "sizes"))
-    plan = plan.select("source", F.struct("copies", "upto", "part").alias("_plan"))
-    marked = docs.withColumns({"_size": word_count(F.col("text")), "_draw": _draw()})
-    once_more = F.expr("case when _draw < _plan.upto or (_draw = _plan.upto and 2 * _plan.part >= _size) then 1 else 0 end")
-    times = F.col("_plan")["copies"] + once_more
-    return _same_source(marked, plan).where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    # The row travels as one value, so its columns may have any names.
+    marked = docs.select("source", word_count(F.col("text")).alias("size"), _draw().alias("draw"), F.struct("*").alias("row"))
+    once_more = F.expr("case when draw < upto or (draw = upto and 2 * part >= size) then 1 else 0 end")
+    times = F.col("copies") + once_more
+    taken = _same_source(marked, plan.select("source", "copies", "upto", "part")).where(times > 0)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ Most texts are encoded where they are. A giant one is cut into chunks that are
 worked on apart: a chunk's state is how far the last piece before it reaches into
 it, and its transfer matrix has the best score from every state at its start to
 every state at its end. Products of these matrices, with maximum for sum and sum
-for product, are associative and give the best state at each border; every chunk
-then finds its own pieces between its two states.
+for product, are associative and give the best score of each state at each border.
+With these a chunk knows from where each of its end states is best reached, which
+fixes the states from the end of the text back; every chunk then finds its own
+pieces between its two states. The ids are those of the text cut as a whole, ties included.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from fraudlens.llm.common import read_table, stored
 SPACE = "▁"  # stands for a blank in pieces
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16  # longer texts are cut into chunks
-UNKNOWN = -1e7  # score of a character that is no piece and is written as bytes
+RANKED_PIECE = -(2.0**24)  # score of a piece of a byte-pair file, before its rank
+UNKNOWN = -(2.0**30)  # score of a character that is no piece and is written as bytes
 _KEPT_WORDS = 100_000
 
 
@@ -61,13 +64,22 @@ class Pieces:
 
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
-        """Read a model file; by default the one in the folder that TOKENIZER_DIR names."""
+        """Read a model file; by default the one in the folder that TOKENIZER_DIR names.
+
+        Scores of a byte-pair file are the ranks of its merges, whole numbers that say
+        nothing about how likely a piece is: the largest sum of them would avoid long
+        pieces. There every piece costs the same, so a text gets the fewest pieces
+        possible, and the ranks decide between equally many.
+        """
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, [i for i in ids if model.is_byte(i)])
+        scores = np.array([model.get_score(i) for i in plain], float)
+        if (scores == np.floor(scores)).all():
+            scores += RANKED_PIECE
+        return cls({model.id_to_piece(i): (i, s) for i, s in zip(plain, scores.tolist())}, [i for i in ids if model.is_byte(i)])
 
     @staticmethod
     def marked(text: str) -> str:
@@ -133,6 +145,24 @@ class Pieces:
         middle = sum(self._word(w)[0] for w in self._words.findall(text[first:last]))
         return head + middle + self._reach(text[last:], 1, border - last)
 
+    def entries(self, text: str, border: int, scores: np.ndarray) -> list[int]:
+        """For each state at a chunk's end, the state at its start that the best way there comes from.
+
+        ``scores`` has the best score from the start of the text to each state at the
+        chunk's start. As in a text cut as a whole, the longest last piece wins ties.
+        """
+        uncrossed = next((m.end() for m in self._words.finditer(text) if self.longest <= m.end() < border), None)
+        stop = border if uncrossed is None else uncrossed
+        best = np.concatenate([scores, np.full(stop + 1, -np.inf)]).tolist()
+        source = [*range(len(scores)), *[0] * (stop + 1)]
+        for i in range(stop):
+            if text[i] not in self.pieces and best[i] + UNKNOWN > best[i + 1]:
+                best[i + 1], source[i + 1] = best[i] + UNKNOWN, source[i]
+            for j in range(i + 1, min(len(text), i + self.longest) + 1):
+                if (found := self.pieces.get(text[i:j])) and best[i] + found[1] > best[j]:
+                    best[j], source[j] = best[i] + found[1], source[i]
+        return source[border : border + self.longest] if uncrossed is None else [source[uncrossed]] * self.longest
+
     def decoder(self) -> list[bytes]:
         """The bytes that each id stands for."""
         table = [b""] * (max([i for i, _ in self.pieces.values()] + self.byte_ids) + 1)
@@ -148,15 +178,16 @@ def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(axis=1)
 
 
-def border_states(matrices: list[np.ndarray]) -> list[int]:
-    """How far the best pieces reach over each border, from the start of the text to its end."""
+def border_scores(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """The best score from the start of the text to each state at the start of each chunk."""
     start = np.full((1, len(matrices[0])), -np.inf)
     start[0, 0] = 0
-    upto = list(accumulate(matrices, max_plus, initial=start))
-    states = [0]
-    for before, matrix in zip(reversed(upto[:-1]), reversed(matrices)):
-        states.append(int((before[0] + matrix[:, states[-1]]).argmax()))
-    return states[::-1]
+    return [scores[0] for scores in accumulate(matrices[:-1], max_plus, initial=start)]
+
+
+def border_states(entries: list[list[int]]) -> list[int]:
+    """How far the best pieces reach over each border, from the start of the text to its end."""
+    return list(accumulate(reversed(entries), lambda state, chunk: chunk[state], initial=0))[::-1]
 
 
 def _id_lists(parts: list[bytes]) -> pa.Array:
@@ -200,9 +231,18 @@ def _encode_giants(rows: DataFrame, model: Pieces, chunk_chars: int) -> DataFram
         for b in batches:
             yield b[["row", "n"]].assign(matrix=[model.transfer(t, e).ravel().tolist() for t, e in zip(b["chunk"], b["border"])])
 
+    def scan(chunks: pd.DataFrame) -> pd.DataFrame:
+        chunks = chunks.sort_values("n")
+        scores = border_scores([np.array(m).reshape(longest, longest) for m in chunks["matrix"]])
+        return chunks[["row", "n"]].assign(scores=[s.tolist() for s in scores])
+
+    def look_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b[["row", "n"]].assign(entries=[model.entries(t, e, s) for t, e, s in zip(b["chunk"], b["border"], b["scores"])])
+
     def join(chunks: pd.DataFrame) -> pd.DataFrame:
         chunks = chunks.sort_values("n")
-        states = border_states([np.array(m).reshape(longest, longest) for m in chunks["matrix"]])
+        states = border_states(chunks["entries"].tolist())
         return chunks[["row", "n"]].assign(enter=states[:-1], leave=states[1:])
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,7 +252,9 @@ def _encode_giants(rows: DataFrame, model: Pieces, chunk_chars: int) -> DataFram
 
     chunks = stored(held.select("row", "text").mapInPandas(cut, "row long, n int, chunk string, border int"), "chunks")
     matrices = chunks.mapInPandas(measure, "row long, n int, matrix array<double>")
-    states = matrices.groupBy("row").applyInPandas(join, "row long, n int, enter int, leave int")
+    scores = matrices.groupBy("row").applyInPandas(scan, "row long, n int, scores array<double>")
+    entries = chunks.join(scores, ["row", "n"]).mapInPandas(look_back, "row long, n int, entries array<int>")
+    states = entries.groupBy("row").applyInPandas(join, "row long, n int, enter int, leave int")
     traced = chunks.join(states, ["row", "n"]).mapInPandas(trace, "row long, n int, ids array<int>")
     whole = traced.groupBy("row").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda c: c["ids"])).alias("ids"))
     return held.join(whole, "row").select("doc_id", "text", "ids")
