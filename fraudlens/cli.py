@@ -16,7 +16,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import behaviour, customers, daily, detection, graph, loading, quality, reports, synthetic
+from fraudlens.plans import behaviour, customers, daily, detection, follow_up, graph, loading, quality, reports, synthetic
 from fraudlens.session import build_session
 from fraudlens.streaming import jobs as streams
 
@@ -33,7 +33,7 @@ def _jobs(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataF
     return found
 
 
-JOBS = _jobs(behaviour, customers, daily, detection, graph, loading, quality, reports, synthetic, streams)
+JOBS = _jobs(behaviour, customers, daily, detection, follow_up, graph, loading, quality, reports, synthetic, streams)
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from fraudlens.plans import behaviour, customers, detection, graph, loading, quality, reports, synthetic
+from fraudlens.plans import behaviour, customers, detection, follow_up, graph, loading, quality, reports, synthetic
 from fraudlens.streaming import jobs as streams
 
 
@@ -106,6 +106,8 @@ CASES = {
     ),
     "transaction_velocity": (behaviour.transaction_velocity, behaviour.TRANSACTION_VELOCITY_SQL, False),
     "arrival_lateness": (behaviour.arrival_lateness, behaviour.ARRIVAL_LATENESS_SQL, False),
+    "investigation_cases": (follow_up.investigation_cases, follow_up.INVESTIGATION_CASES_SQL, False),
+    "audit_detection_runs": (follow_up.audit_detection_runs, follow_up.AUDIT_DETECTION_RUNS_SQL, False),
     "raise_location_alerts": (_without_ids(detection.raise_location_alerts), detection.LOCATION_ALERTS_SQL, False),
     "fraud_rings": (customers.fraud_rings, customers.FRAUD_RINGS_SQL, False),
     "merge_duplicate_customers": (customers.merge_duplicate_customers, customers.MERGE_DUPLICATE_CUSTOMERS_SQL, False),
