@@ -37,6 +37,10 @@ PATH_COLUMNS = [
     "created_at",
 ]
 
+TRANSACTION_COLUMNS = ["transaction_id", "amount", "merchant", "location", "timestamp"]
+
+ALERT_COLUMNS = ["alert_id", "severity", "description", "created_at"]
+
 FACT_COLUMNS = ["severity", "created_at", "amount", "merchant", "location"]
 
 
@@ -63,9 +67,7 @@ def _tx_on_known_device(tx: DataFrame, devices: DataFrame) -> DataFrame:
 
 def transaction_nodes(tx: DataFrame, devices: DataFrame) -> DataFrame:
     """Transaction nodes: transactions whose device exists."""
-    return _tx_on_known_device(tx, devices).select(
-        "transaction_id", "amount", "merchant", "location", "timestamp"
-    )
+    return _tx_on_known_device(tx, devices).select(*TRANSACTION_COLUMNS)
 
 
 def used_in_edges(tx: DataFrame, devices: DataFrame) -> DataFrame:
@@ -77,9 +79,7 @@ def used_in_edges(tx: DataFrame, devices: DataFrame) -> DataFrame:
 
 def alert_nodes(alerts: DataFrame, tx_nodes: DataFrame) -> DataFrame:
     """Alert nodes: alerts whose transaction is a node."""
-    return alerts.join(tx_nodes.select("transaction_id"), "transaction_id", "left_semi").select(
-        "alert_id", "severity", "description", "created_at"
-    )
+    return alerts.join(tx_nodes.select("transaction_id"), "transaction_id", "left_semi").select(*ALERT_COLUMNS)
 
 
 def triggered_edges(alerts: DataFrame, tx_nodes: DataFrame) -> DataFrame:
@@ -150,6 +150,19 @@ def build_graph(
     )
 
 
+def graph_of_known(customers: DataFrame, devices: DataFrame, links: DataFrame, tx: DataFrame, alerts: DataFrame) -> FraudGraph:
+    """The graph where every transaction is on a known device and every alert has one of these transactions."""
+    return FraudGraph(
+        customer=customer_nodes(customers),
+        device=device_nodes(devices),
+        transaction=tx.select(*TRANSACTION_COLUMNS),
+        alert=alerts.select(*ALERT_COLUMNS),
+        uses=uses_edges(links, customers, devices),
+        used_in=tx.select(F.col("device_id").alias("src"), F.col("transaction_id").alias("dst")),
+        triggered=alerts.select(F.col("transaction_id").alias("src"), F.col("alert_id").alias("dst")),
+    )
+
+
 def _alerts_by_device(
     g: FraudGraph, alert_cols: tuple[str, ...] = (), tx_cols: tuple[str, ...] = ()
 ) -> DataFrame:

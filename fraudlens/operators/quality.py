@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import email_key, row_key
+from fraudlens.operators.keys import with_keys, without_keys
 from fraudlens.schema import CORE_TABLES, SPECS, TableSpec
 from fraudlens.sources.raw import FraudTables
+from fraudlens.sources.shared import stored
 
 REPORT_COLUMNS = ["table_name", "rule", "row_key"]
 
@@ -98,26 +100,32 @@ def check_unique(df: DataFrame, table: str) -> DataFrame:
 def missing_references(db: FraudTables) -> DataFrame:
     """Every row whose single-column reference matches no row; NULL passes.
 
-    One anti join per reference. The targets are not de-duplicated: repeated
-    keys change nothing, and adaptive execution splits a hot key only where both
-    sides come straight from a shuffle. A row
-    appears once per broken reference; repeated rows are not collapsed.
+    The distinct values of each reference are looked up first, alone; however many
+    rows share a value, it is shuffled a few times only. What is missing is
+    written down, usually a few values, and the rows that hold it are then found
+    without shuffling the others. A row appears once per broken reference;
+    repeated rows are not collapsed.
     """
+    references = [(spec, ref) for spec in CORE_TABLES for ref in spec.references]
+    missing = []
+    for spec, ref in references:
+        values = getattr(db, spec.name).select(F.col(ref.column).alias("value")).where("value IS NOT NULL").distinct()
+        targets = getattr(db, ref.target).select(F.col(ref.target_column).alias("value"))
+        missing.append(values.join(targets, "value", "left_anti").select(F.lit(f"{spec.name}.{ref.column}").alias("reference"), "value"))
+    found = stored(reduce(DataFrame.unionByName, missing), "missing-references")
+
     parts = []
-    for spec in CORE_TABLES:
-        df = getattr(db, spec.name)
-        for ref in spec.references:
-            targets = getattr(db, ref.target).select(F.col(ref.target_column).alias("_ref"))
-            parts.append(
-                df.where(F.col(ref.column).isNotNull())
-                .join(targets, F.col(ref.column) == F.col("_ref"), "left_anti")
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(f"fk:{ref.column}").alias("rule"),
-                    key_text(spec).alias("row_key"),
-                    F.col(ref.column).alias("missing_value"),
-                )
+    for spec, ref in references:
+        values = found.where(F.col("reference") == f"{spec.name}.{ref.column}").select(F.col("value").alias(ref.column))
+        parts.append(
+            with_keys(getattr(db, spec.name).select(*dict.fromkeys([*spec.key, ref.column])), values, ref.column)
+            .select(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(f"fk:{ref.column}").alias("rule"),
+                key_text(spec).alias("row_key"),
+                F.col(ref.column).alias("missing_value"),
             )
+        )
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -132,10 +140,11 @@ def unowned_device_use(tx: DataFrame, links: DataFrame) -> DataFrame:
     Both ids must be present for the rule to apply; the account is not
     checked.
     """
-    pairs = links.select("customer_id", "device_id")
+    pair = ["customer_id", "device_id"]
+    used = tx.where(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
+    unowned = stored(used.select(*pair).distinct().join(links.select(*pair), pair, "left_anti"), "unowned-devices")
     return (
-        tx.where(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
-        .join(pairs, ["customer_id", "device_id"], "left_anti")
+        with_keys(used.select("transaction_id", *pair), unowned, *pair)
         .select(
             F.lit("transactions").alias("table_name"),
             F.lit("fk:customer_id,device_id").alias("rule"),
@@ -209,12 +218,18 @@ def violation_report(db: FraudTables) -> DataFrame:
 
 
 def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
-    """Split distinct rows into clean tables and a quarantine.
+    """The clean tables and the quarantine of distinct rows, see :func:`quarantine_report`."""
+    report = stored(quarantine_report(db), "quarantine")
+    return without_quarantined(db, report), report
+
+
+def quarantine_report(db: FraudTables) -> DataFrame:
+    """The rows that break a rule, each with the rules it breaks.
 
     ``db`` must already hold each exact row once: exact repeats are no
     violation. A key is a violation when it is held by two *different* rows.
     Rules are checked once on the input, so a row whose referenced row is
-    quarantined still loads. Returns the clean tables and the quarantine
+    quarantined still loads. Returns
     ``(table_name, row_key, rules)``, rules sorted and distinct.
     """
     violations = _violations(db)
@@ -240,10 +255,9 @@ def quarantine(db: FraudTables) -> tuple[FraudTables, DataFrame]:
     )
     violations = violations.where(F.col("rule") != "unique:email").unionByName(email_rows)
 
-    report = violations.groupBy("table_name", "row_key").agg(
+    return violations.groupBy("table_name", "row_key").agg(
         F.array_sort(F.collect_set("rule")).alias("rules")
     )
-    return without_quarantined(db, report), report
 
 
 def without_quarantined(db: FraudTables, report: DataFrame) -> FraudTables:
@@ -253,8 +267,6 @@ def without_quarantined(db: FraudTables, report: DataFrame) -> FraudTables:
         bad = report.where(F.col("table_name") == spec.name).select("row_key")
         df = getattr(db, spec.name)
         clean[spec.name] = (
-            df.withColumn("_key", key_text(spec))
-            .join(bad, F.col("_key") == F.col("row_key"), "left_anti")
-            .drop("_key")
+            without_keys(df.withColumn("row_key", key_text(spec)), bad, "row_key").drop("row_key")
         )
     return db.with_tables(**clean)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.quality import violation_report
 from fraudlens.plans.defaults import RUN_TS
 from fraudlens.plans.detection import run_detection_job
-from fraudlens.plans.graph import GRAPH_TABLES, graph_of, rebuild_graph
+from fraudlens.plans.graph import GRAPH_TABLES, graph_to_store, rebuild_graph
 from fraudlens.plans.loading import catalog_tables, read_signups, upsert_signups, write_tables
 from fraudlens.plans.reports import REPORT_VIEWS, register_views
 from fraudlens.schema import CORE_TABLES
@@ -34,7 +34,7 @@ def daily_fraud_run(spark: SparkSession, folder: str, namespace: str = DEFAULT_N
     ns.replace(VIOLATIONS_TABLE, violation_report(catalog_tables(ns)))
     run_detection_job(ns, RUN_TS)
     register_views(ns)
-    rebuild_graph(ns, graph_of(catalog_tables(ns)))
+    rebuild_graph(ns, graph_to_store(catalog_tables(ns)))
 
     results = {name: name for name in [s.name for s in CORE_TABLES] + [VIOLATIONS_TABLE, *REPORT_VIEWS]} | GRAPH_TABLES
     counts = [ns.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count") for name, table in results.items()]

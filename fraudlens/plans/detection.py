@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_RULES, DetectionRules
 from fraudlens.functions.columns import above
 from fraudlens.operators import detection as det
+from fraudlens.operators.keys import split_by_keys
 from fraudlens.operators.reports import alert_details
 from fraudlens.operators.synthetic import assign_identities, inject_probe_transactions
 from fraudlens.plans.defaults import RUN_TS, SEED
 from fraudlens.plans.loading import loaded, merge_transactions
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, MARKED, PENDING_AND_NEW_ALERTS, uniform, uuid_of
 from fraudlens.schema import FRAUD_ALERTS, IDENTITY_LOOKUP
-from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, month_of
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, by_month, month_of, with_month
 from fraudlens.sources.raw import one_per_key, read_raw, read_table, table_path
 from fraudlens.sources.shared import stored
 
@@ -49,10 +50,13 @@ def record_alerts(ns: Namespace, alerts: DataFrame, reason: Column | None) -> Da
         return rows
     if reason is not None:
         marks = new.select("transaction_id", reason.alias("new_reason"))
-        tx = ns.read("transactions", months).join(marks, "transaction_id", "left")
+        # Few transactions are alerted; the others are copied by the tasks that read them.
+        may, rest = split_by_keys(ns.read("transactions", months), marks, "transaction_id")
+        tx = may.join(marks, "transaction_id", "left")
         flagged = F.when(F.col("new_reason").isNotNull(), True).otherwise(F.col("is_flagged"))
         tx = tx.withColumns({"is_flagged": flagged, "reason": F.coalesce("new_reason", "reason")})
-        ns.replace_months("transactions", tx)
+        tx = by_month("transactions", tx.select(*rest.columns))
+        ns.replace_months("transactions", with_month("transactions", rest).unionByName(tx))
     ns.append("fraud_alerts", rows)
     return rows
 
@@ -70,7 +74,9 @@ def run_detection_job(
 
 def run_location_job(ns: Namespace, run_ts: dt.datetime, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:
     """Raise the missing alerts for location mismatches; returns the alerts added."""
-    alerts = det.location_alerts(ns.read("transactions"), ns.read("fraud_alerts"), run_ts, rules)
+    # The search deals rows out by customer and hour, so it gets only the columns that alerts are made of.
+    tx = ns.read("transactions").select("transaction_id", "customer_id", "location", "amount", "timestamp")
+    alerts = det.location_alerts(tx, ns.read("fraud_alerts"), run_ts, rules)
     return record_alerts(ns, alerts, F.col("description"))
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import detection as det
 from fraudlens.operators import graph as gr
+from fraudlens.operators.keys import without_keys
 from fraudlens.plans.defaults import RUN_TS, TOP_K
 from fraudlens.plans.sql_parts import DISTINCT_TABLES, GRAPH, PENDING_AND_NEW_ALERTS
 from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from fraudlens.sources.raw import FraudTables, open_tables
+from fraudlens.sources.shared import stored
 
 GRAPH_TABLES = {
     "Customer": "graph_customer",
@@ -29,6 +31,20 @@ def graph_of(db: FraudTables) -> gr.FraudGraph:
     return gr.build_graph(db.customers, db.devices, db.customer_devices, db.transactions, db.fraud_alerts)
 
 
+def graph_to_store(db: FraudTables) -> gr.FraudGraph:
+    """The graph of tables that are cheap to read, for writing all its elements.
+
+    What several elements need is worked out once: the devices that transactions
+    name but that don't exist, usually few, and the alerts whose transaction is a node.
+    """
+    devices = db.devices.select("device_id")
+    used = db.transactions.where(F.col("device_id").isNotNull())
+    unknown = stored(used.select("device_id").distinct().join(devices, "device_id", "left_anti"), "unknown-devices")
+    known = without_keys(used, unknown, "device_id")
+    raised = db.fraud_alerts.join(known.select("transaction_id"), "transaction_id", "left_semi")
+    return gr.graph_of_known(db.customers, db.devices, db.customer_devices, known, stored(raised, "graph-alerts", compression="zstd"))
+
+
 def rebuild_graph(ns: Namespace, g: gr.FraudGraph) -> DataFrame:
     """Replace the stored graph, one catalog table for each kind of node and edge.
 
@@ -130,7 +146,10 @@ def most_flagged_after_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_fraud_graph(spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Replace the seven graph tables of the catalog; count what was written."""
-    return rebuild_graph(Namespace(spark, namespace), _graph(spark, folder))
+    db = open_tables(spark, folder).distinct()
+    used = db.transactions.select("transaction_id", "device_id", "amount", "merchant", "location", "timestamp")
+    db = db.with_tables(transactions=stored(used, "graph-transactions", compression="zstd"))
+    return rebuild_graph(Namespace(spark, namespace), graph_to_store(db))
 
 
 # -- the same results stated as DuckDB SQL over the raw tables ---------------

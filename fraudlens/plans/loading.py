@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import email_key
-from fraudlens.operators.quality import apply_defaults, quarantine, without_quarantined
+from fraudlens.operators.quality import apply_defaults, quarantine_report, without_quarantined
 from fraudlens.operators.text_feeds import split_by_type, type_violations
 from fraudlens.schema import CORE_TABLES, CUSTOMER_SIGNUPS, SPECS, TRANSACTIONS
-from fraudlens.sources.catalog import DEFAULT_NAMESPACE, Namespace, month_of
+from fraudlens.sources.catalog import DEFAULT_NAMESPACE, MONTHLY_TABLES, Namespace, month_of, with_month
 from fraudlens.sources.raw import (
     FraudTables,
     distinct_rows,
@@ -28,11 +28,22 @@ def create_tables(ns: Namespace) -> None:
         ns.create(spec.name)
 
 
+def distinct_as_stored(df: DataFrame, name: str) -> DataFrame:
+    """Each exact row once, lying in tasks as its table is stored.
+
+    Copies share their event time, so ranges of time hold all copies of a row. One
+    shuffle thus removes repeats and gives each task the rows of one month or few.
+    """
+    if name not in MONTHLY_TABLES:
+        return distinct_rows(df, name)
+    return df.repartitionByRange(MONTHLY_TABLES[name], *SPECS[name].key).dropDuplicates()
+
+
 def write_tables(ns: Namespace, raw: FraudTables, tables: tuple[str, ...] | None = None) -> None:
     """Replace each raw table (or each of ``tables``), each exact row once."""
     for name, df in raw.items():
         if tables is None or name in tables:
-            ns.replace(name, distinct_rows(df, name))
+            ns.replace(name, with_month(name, distinct_as_stored(df, name)))
 
 
 def load_tables(ns: Namespace, raw: FraudTables) -> DataFrame:
@@ -151,14 +162,13 @@ def strict_load(ns: Namespace, raw: FraudTables, strict: bool = True) -> DataFra
     the quarantine ``(table_name, row_key, rules)``.
     """
     # Each distinct table is written once; every rule then reads that copy.
-    db = FraudTables(**{name: stored(distinct_rows(df, name), "staged", name) for name, df in raw.items()})
-    _, report = quarantine(db)
-    ns.replace("quarantine", report)
+    db = FraudTables(**{name: stored(distinct_as_stored(df, name), "staged", name, compression="zstd") for name, df in raw.items()})
+    ns.replace("quarantine", quarantine_report(db))
     result = ns.read("quarantine")
     if strict and not result.isEmpty():
         raise ValueError("strict load: rows broke integrity rules; see the quarantine table")
     for name, df in without_quarantined(db, result).items():
-        ns.replace(name, df)
+        ns.replace(name, with_month(name, df))
     return result
 
 
@@ -174,9 +184,9 @@ def load_text(ns: Namespace, feeds: dict[str, DataFrame]) -> DataFrame:
     found = []
     for name, rows in feeds.items():
         # Rows are compared once; both tables are then written from that copy.
-        good, bad = split_by_type(stored(distinct_rows(rows, name), "text-feed", name), SPECS[name])
+        good, bad = split_by_type(stored(distinct_as_stored(rows, name), "text-feed", name, compression="zstd"), SPECS[name])
         ns.replace(f"{name}_set_aside", bad)
-        ns.replace(name, good)
+        ns.replace(name, with_month(name, good))
         found.append(type_violations(ns.read(f"{name}_set_aside"), SPECS[name]))
     return reduce(DataFrame.unionByName, found)
 

@@ -25,6 +25,8 @@ MONTH = "event_month"
 # Tables kept in monthly partitions, with the event time that decides the month.
 MONTHLY_TABLES = {"transactions": "timestamp"}
 _OWNER = "fraudlens.table"
+# Ids are most of each row; this halves them, where Parquet's default leaves them as long as they are.
+_COMPRESSION = "zstd"
 
 
 def month_of(ts: Column) -> Column:
@@ -32,6 +34,20 @@ def month_of(ts: Column) -> Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
+def with_month(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a monthly table with the month they belong to; rows of other tables as they are.
+
+    Rows that have their month are written by the tasks they lie in. Rows that
+    don't are dealt to tasks by month first, which shuffles them.
+    """
+    return rows.withColumn(MONTH, month_of(F.col(MONTHLY_TABLES[table]))) if table in MONTHLY_TABLES else rows
+
+
+def by_month(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a monthly table with their month, dealt to tasks by it: whole months, or parts of a very large one."""
+    return with_month(table, rows).hint("rebalance", F.col(MONTH))
+
+
 class Namespace:
     """Tables of one namespace, which is created if it is missing.
 
@@ -75,7 +91,7 @@ class Namespace:
         self.spark.sql(
             f"CREATE TABLE {self.full_name(table)} ({', '.join(columns)}) USING parquet"
             + (f" PARTITIONED BY (`{MONTH}`)" if monthly else "")
-            + f" LOCATION '{self._fresh_folder(table)}' TBLPROPERTIES ('{_OWNER}' = '{table}')"
+            + f" OPTIONS ('compression' = '{_COMPRESSION}') LOCATION '{self._fresh_folder(table)}' TBLPROPERTIES ('{_OWNER}' = '{table}')"
         )
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -97,10 +113,7 @@ class Namespace:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self._check_owner(table)
-        rows = rows.select(*self.columns(table))
-        if table in MONTHLY_TABLES:
-            rows = self._by_month(table, rows)
-        rows.write.insertInto(self.full_name(table))
+        self._laid_out(table, rows).write.insertInto(self.full_name(table))
         # Rows of a stream belong to a session of their own; this one must look again.
         self.spark.catalog.refreshTable(self.full_name(table))
 
@@ -112,17 +125,18 @@ class Namespace:
     def _fresh_folder(self, table: str) -> str:
         return f"{self._folder}/{table}-{uuid.uuid4().hex}"
 
-    def _by_month(self, table: str, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each task whole months, or a part of a very large one.
-        return rows.withColumn(MONTH, month_of(F.col(MONTHLY_TABLES[table]))).hint("rebalance", F.col(MONTH))
+    def _laid_out(self, table: str, rows: DataFrame) -> DataFrame:
+        columns = self.columns(table)
+        if table not in MONTHLY_TABLES:
+            return rows.select(*columns)
+        return (rows if MONTH in rows.columns else by_month(table, rows)).select(*columns, MONTH)
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = self._fresh_folder(table)
-        rows = rows.select(*self.columns(table))
+        writer = self._laid_out(table, rows).write
         if table in MONTHLY_TABLES:
-            self._by_month(table, rows).write.partitionBy(MONTH).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            writer = writer.partitionBy(MONTH)
+        writer.parquet(folder, compression=_COMPRESSION)
         return folder
 
     def _months(self, table: str) -> set[str]:
