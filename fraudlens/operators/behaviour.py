@@ -86,8 +86,9 @@ def location_mismatches(tx: DataFrame, online: str = "ONLINE") -> DataFrame:
     at each location of the hour before is carried.
     """
     at = micros(F.col("timestamp"))
+    others = [c for c in tx.columns if c not in ("customer_id", "location")]
     placed = tx.where("customer_id IS NOT NULL AND location IS NOT NULL").where(F.col("location") != online)
-    placed = placed.select(F.struct(*tx.columns).alias("row"), "customer_id", "location", at.alias("at")).withColumn("hour", F.floor(F.col("at") / HOUR))
+    placed = placed.select(F.struct(*others).alias("row"), "customer_id", "location", at.alias("at")).withColumn("hour", F.floor(F.col("at") / HOUR))
     last = placed.groupBy("customer_id", "hour", "location").agg(F.max("at").alias("at"))
     last = last.select(F.lit(None).cast(placed.schema["row"].dataType).alias("row"), "customer_id", "location", "at", (F.col("hour") + 1).alias("hour"))
 
@@ -99,7 +100,7 @@ def location_mismatches(tx: DataFrame, online: str = "ONLINE") -> DataFrame:
     elsewhere = F.last(F.when(F.col("previous.location") != F.col("location"), F.col("previous.at")), ignorenulls=True)
     rows = rows.withColumn("elsewhere", elsewhere.over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     hit = (F.col("elsewhere") >= F.col("at") - HOUR) | (F.col("furthest") != F.col("location"))
-    return rows.where(F.col("row").isNotNull() & hit).select("row.*")
+    return rows.where(F.col("row").isNotNull() & hit).select("customer_id", "location", "row.*").select(*tx.columns)
 
 
 def over_smaller(df: DataFrame, position: str, value: str, combine: Callable[[str], Column]) -> DataFrame:
