@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.config import DEFAULT_RULES, DetectionRules
 from fraudlens.operators import detection as det
 from fraudlens.operators import reports as rep
+from fraudlens.operators.keys import without_keys
 from fraudlens.plans.detection import record_alerts
 from fraudlens.schema import SPECS, TRANSACTIONS
 from fraudlens.sources.catalog import Namespace, month_of
@@ -80,7 +81,7 @@ def detection_batch_writer(
         try:
             months = [r[0] for r in batch.select(month_of(F.col("timestamp"))).distinct().collect()]
             known = ns.read("transactions", months).select("transaction_id")
-            ns.append("transactions", batch.join(known, "transaction_id", "left_anti"))
+            ns.append("transactions", without_keys(batch, known, "transaction_id"))
             pending = det.pending_transactions(batch, ns.read("fraud_alerts"), rules)
             record_alerts(ns, det.generate_alerts(pending, clock(), rules, keep=("timestamp",)), F.lit(rules.detection_reason))
         finally:

@@ -14,6 +14,7 @@ from fraudlens.plans import detection, graph, loading
 from fraudlens.schema import TRANSACTIONS
 from fraudlens.sources.catalog import Namespace, with_month
 from fraudlens.sources.raw import open_tables
+from fraudlens.streaming.jobs import detection_batch_writer
 
 
 @pytest.fixture
@@ -49,12 +50,17 @@ def test_keys_are_found_without_shuffling_the_rest(spark, joins_shuffle):
 
 
 class Watched(Namespace):
-    """A namespace that remembers the plans of the rows written to months."""
+    """A namespace that remembers how the transactions last written to it were made."""
 
     def replace_months(self, table, rows):
         self.plan = _plan(rows)
         super().replace_months(table, rows)
 
+    def append(self, table, rows):
+        if table == "transactions":
+            self.plan = _plan(rows)
+        super().append(table, rows)
+
 
 def test_unalerted_transactions_are_copied_where_they_lie(spark, ns, tiny, joins_shuffle):
     watched = Watched(spark, ns.name)
@@ -64,6 +70,15 @@ def test_unalerted_transactions_are_copied_where_they_lie(spark, ns, tiny, joins
     assert "Union" in watched.plan and watched.plan.count("SortMergeJoin") == 1
 
 
+def test_new_arrivals_are_not_shuffled_to_meet_stored_ones(spark, ns, tiny, joins_shuffle):
+    watched = Watched(spark, ns.name)
+    loading.create_tables(watched)
+    quiet = open_tables(spark, tiny).transactions.where("amount < 100")
+    detection_batch_writer(watched)(quiet, 0)
+    assert "Union" in watched.plan and watched.plan.count("SortMergeJoin") == 1
+    assert watched.read("transactions").count() == quiet.distinct().count() > 0
+
+
 def test_location_search_gets_only_the_columns_it_needs(spark, ns, tiny, monkeypatch):
     seen = []
     search = det.location_mismatches
